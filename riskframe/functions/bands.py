@@ -53,6 +53,19 @@ def score_band(score: Column) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def risk_tier_sql(score: str) -> str:
+    """SQL of :func:`risk_tier`."""
+    branches = " ".join(f"WHEN {score} BETWEEN {lo} AND {hi} THEN '{name}'" for name, lo, hi in TIER_RANGES)
+    return f"CASE {branches} ELSE '{FALLBACK_TIER}' END"
+
+
+def score_band_sql(score: str) -> str:
+    """SQL of :func:`score_band`."""
+    branches = " ".join(f"WHEN {score} > {lo} AND {score} <= {hi} THEN '{label}'"
+                        for lo, hi, label in zip(SCORE_BAND_EDGES[:-1], SCORE_BAND_EDGES[1:], SCORE_BAND_LABELS))
+    return f"CASE {branches} END"
+
+
 def risk_tier(score: Column) -> Column:
     """First tier whose inclusive range holds the score, else Deep Subprime."""
     expr = None

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.bands import iv_strength
+from riskframe.functions.sqltext import case, dlit, ident, range_cond, slit
 
 LABEL = "bad_loan"
 MISSING_BIN = 0
@@ -35,17 +36,12 @@ class BinSpec:
     feature: str
     bins: list[tuple[int, float | None, float | None]]  # (bin_index, lower, upper), ascending
 
-    def bin_of(self, x: Column) -> Column:
-        """Bin index holding ``x``; 0 for null; null when no bin holds it."""
-        expr = F.when(x.isNull(), F.lit(MISSING_BIN))
-        for idx, lo, hi in self.bins:
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (x >= F.lit(float(lo)))
-            if hi is not None:
-                cond = cond & (x < F.lit(float(hi)))
-            expr = expr.when(cond, F.lit(idx))
-        return expr
+    def bin_sql(self, x: str | None = None) -> str:
+        """SQL of the bin index holding ``x``; 0 for null; null when no bin holds it."""
+        x = x or f"CAST({ident(self.feature)} AS DOUBLE)"
+        branches = [(f"{x} IS NULL", str(MISSING_BIN))]
+        branches += [(range_cond(x, lo, hi), str(idx)) for idx, lo, hi in self.bins]
+        return f"CAST({case(branches)} AS INT)"
 
 
 def order_features(names: list[str]) -> list[str]:
@@ -66,12 +62,20 @@ def load_bin_specs(edges: DataFrame, present: list[str] | None = None, max_rows:
 
 
 def bin_counts(df: DataFrame, specs: list[BinSpec], label: str = LABEL) -> DataFrame:
-    """(feature, bin_index, count, goods, bads) over all rows, one pass."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(s.feature).alias("feature"),
-                                         s.bin_of(F.col(s.feature).cast("double")).alias("bin_index"))
-                                for s in specs])).alias("p")
-    return (df.select(pairs, F.col(label).alias("y"))
-            .select("p.feature", "p.bin_index", "y")
+    """(feature, bin_index, count, goods, bads) over all rows, in one pass.
+
+    Each bin counts every row whose value lies in it, so edge tables whose
+    bins overlap count a row once per bin holding it; null values count in
+    the Missing bin (0).
+    """
+    parts = []
+    for s in specs:
+        x = f"CAST({ident(s.feature)} AS DOUBLE)"
+        hits = [f"CASE WHEN {x} IS NULL THEN {MISSING_BIN} END"]
+        hits += [f"CASE WHEN {x} IS NOT NULL AND {range_cond(x, lo, hi)} THEN {idx} END" for idx, lo, hi in s.bins]
+        parts.append(f"{slit(s.feature)}, filter(array({', '.join(hits)}), b -> b IS NOT NULL)")
+    return (df.selectExpr(f"stack({len(specs)}, {', '.join(parts)}) AS (feature, bins)", f"{ident(label)} AS y")
+            .selectExpr("feature", "explode(bins) AS bin_index", "y")
             .groupBy("feature", "bin_index")
             .agg(F.count(F.lit(1)).alias("count"),
                  F.count_if(F.col("y") == 0).alias("goods"),
@@ -102,11 +106,11 @@ def binning_table(df: DataFrame, specs: list[BinSpec], label: str = LABEL) -> Da
     per_bin = (grid.join(counts, ["feature", "bin_index"], "left")
                .select("feature", "bin_index", "lower", "upper",
                        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("count", "goods", "bads")]))
-    w = Window.partitionBy("feature")
-    n_all = df.count()
-    with_tot = (per_bin.withColumn("G", F.sum("goods").over(w))
-                .withColumn("B", F.sum("bads").over(w)))
-    woe, iv = woe_iv_columns(F.col("goods"), F.col("bads"), F.col("G"), F.col("B"))
+    totals_row = df.selectExpr("count(1) AS n", f"count_if({ident(label)} = 0) AS g",
+                               f"count_if({ident(label)} = 1) AS b").collect()[0]
+    n_all, g_all, b_all = int(totals_row["n"]), int(totals_row["g"]), int(totals_row["b"])
+    woe, iv = woe_iv_columns(F.col("goods"), F.col("bads"), F.lit(float(g_all)), F.lit(float(b_all)))
+    with_tot = per_bin
     bins = with_tot.select(
         "feature", "bin_index", "lower", "upper", "count",
         (F.col("count") / F.lit(float(n_all)) if n_all else F.lit(None).cast("double")).alias("share"),
@@ -145,25 +149,21 @@ class WoeModel:
     specs: list[BinSpec]
     woe: dict[str, dict[int, float | None]]
 
-    def columns(self) -> list[Column]:
+    def columns_sql(self) -> list[str]:
+        """``<feature>_woe`` expressions: the bin's WoE, 0.0 for null values and null WoE."""
         cols = []
         for s in self.specs:
-            x = F.col(s.feature).cast("double")
-            expr = F.when(x.isNull(), F.lit(0.0))
+            x = f"CAST({ident(s.feature)} AS DOUBLE)"
+            branches = [(f"{x} IS NULL", "0.0D")]
             for idx, lo, hi in s.bins:
-                cond = F.lit(True)
-                if lo is not None:
-                    cond = cond & (x >= F.lit(float(lo)))
-                if hi is not None:
-                    cond = cond & (x < F.lit(float(hi)))
                 val = self.woe.get(s.feature, {}).get(idx)
-                expr = expr.when(cond, F.lit(0.0 if val is None else float(val)))
-            cols.append(expr.otherwise(F.lit(0.0)).alias(f"{s.feature}_woe"))
+                branches.append((range_cond(x, lo, hi), dlit(0.0 if val is None else val)))
+            cols.append(f"{case(branches, '0.0D')} AS {ident(s.feature + '_woe')}")
         return cols
 
     def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         keep = keep if keep is not None else ["loan_id", LABEL]
-        return df.select(*[F.col(c) for c in keep if c in df.columns], *self.columns())
+        return df.selectExpr(*[ident(c) for c in keep if c in df.columns], *self.columns_sql())
 
 
 def fit_woe(table: DataFrame, specs: list[BinSpec]) -> WoeModel:

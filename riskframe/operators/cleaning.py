@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.functions.sqltext import dlit, ident, slit
 from riskframe.operators.quantiles import RankTarget, select_ranks
 
 # Final loan outcomes kept for modelling, and the one that counts as default.
@@ -75,24 +76,26 @@ class Cleaner:
     pass_through: list[str] = field(default_factory=lambda: list(PASS_THROUGH))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Label, select and fill a status-filtered loan frame."""
+        """Label, select and fill a status-filtered loan frame (one projection)."""
         fills = {f.column_name: f for f in self.fills}
-        cols = [F.col(ID_COLUMN)] if ID_COLUMN in df.columns else []
+        cols = [ident(ID_COLUMN)] if ID_COLUMN in df.columns else []
         for c in self.kept:
             f = fills[c]
             if f.method == "median":
-                expr = F.col(c).cast("double")
+                expr = f"CAST({ident(c)} AS DOUBLE)"
                 if f.fill_value is not None:
-                    expr = F.coalesce(expr, F.lit(float(f.fill_value)))
+                    expr = f"coalesce({expr}, {dlit(f.fill_value)})"
             else:
-                expr = F.col(c)
+                expr = ident(c)
                 if f.fill_value is not None:
-                    expr = F.coalesce(expr, F.lit(f.fill_value))
-            cols.append(expr.alias(c))
-        cols += [F.col(c) for c in self.pass_through if c in df.columns]
-        cols.append(F.when(F.col("loan_status") == BAD_STATUS, 1).otherwise(0).cast("int").alias(LABEL)
-                    if LABEL not in df.columns else F.col(LABEL))
-        return df.select(cols)
+                    expr = f"coalesce({expr}, {slit(str(f.fill_value))})"
+            cols.append(f"{expr} AS {ident(c)}")
+        cols += [ident(c) for c in self.pass_through if c in df.columns]
+        if LABEL in df.columns:
+            cols.append(ident(LABEL))
+        else:
+            cols.append(f"CAST(CASE WHEN `loan_status` = {slit(BAD_STATUS)} THEN 1 ELSE 0 END AS INT) AS {LABEL}")
+        return df.selectExpr(*cols)
 
     def fill_table(self, spark: SparkSession) -> DataFrame:
         """One row per filled column: column_name, method, fill_value (text), null_share."""
@@ -128,15 +131,15 @@ def fit_cleaner(kept_rows: DataFrame, key_columns: list[str] | None = None,
     """
     key_columns = [c for c in (key_columns or KEY_COLUMNS) if c in kept_rows.columns]
     types = {f.name: f.dataType for f in kept_rows.schema.fields}
-    shares_row = kept_rows.agg(
-        *[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in key_columns]).collect()[0]
+    shares_row = kept_rows.selectExpr(
+        *[f"avg(CAST({ident(c)} IS NULL AS DOUBLE)) AS {ident(c)}" for c in key_columns]).collect()[0]
     shares = {c: (shares_row[c] if shares_row[c] is not None else 0.0) for c in key_columns}
     kept = [c for c in key_columns if shares[c] <= threshold]
     dropped = [c for c in key_columns if shares[c] > threshold]
     numeric = [c for c in kept if is_numeric(types[c])]
     text = [c for c in kept if not is_numeric(types[c])]
 
-    medians = select_ranks(kept_rows, [RankTarget(key=c, value=F.col(c).cast("double"), q=0.5)
+    medians = select_ranks(kept_rows, [RankTarget(key=c, value=f"CAST({ident(c)} AS DOUBLE)", q=0.5)
                                        for c in numeric])
     modes = most_frequent(kept_rows, text)
     fills = []
@@ -152,13 +155,12 @@ def most_frequent(df: DataFrame, columns: list[str]) -> dict[str, str]:
     """Most frequent non-null value per text column; ties go to the smallest."""
     if not columns:
         return {}
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                                for c in columns])).alias("p")
-    counts = (df.select(pairs).select("p.column_name", "p.value")
-              .where(F.col("value").isNotNull())
+    stack = ", ".join(f"{slit(c)}, CAST({ident(c)} AS STRING)" for c in columns)
+    counts = (df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, value)")
+              .where("value IS NOT NULL")
               .groupBy("column_name", "value").count())
     best = counts.groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("count")).alias("neg"), F.col("value"))).alias("mode"))
+        F.expr("min_by(value, named_struct('neg', -`count`, 'v', value))").alias("mode"))
     return {r["column_name"]: r["mode"] for r in best.collect()}
 
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.parsing import parse_emp_length, parse_percent, parse_term
+from riskframe.functions.parsing import emp_length_sql, percent_sql, term_sql
+from riskframe.functions.sqltext import dlit, ident
 from riskframe.operators.quantiles import RankTarget, select_ranks
 
 CAP_COLUMN = "dti"
@@ -39,36 +40,40 @@ NUMERIC_COLUMNS = [
 ]
 
 
-def cap_upper(c: Column, cap: float | None) -> Column:
+def cap_upper_sql(x: str, cap: float | None) -> str:
     """Values above ``cap`` become ``cap``; nulls stay null."""
     if cap is None:
-        return c
-    return F.when(c > F.lit(cap), F.lit(cap)).otherwise(c)
+        return x
+    return f"CASE WHEN {x} > {dlit(cap)} THEN {dlit(cap)} ELSE {x} END"
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
+def safe_ratio_sql(num: str, den: str) -> str:
     """``num / den``, 0.0 when ``den`` is 0 or either side is null."""
-    return F.coalesce(F.try_divide(num, den), F.lit(0.0)).cast("double")
+    return f"CAST(coalesce(try_divide({num}, {den}), 0.0D) AS DOUBLE)"
 
 
-def payment_to_income(installment: Column, annual_inc: Column) -> Column:
-    return safe_ratio(installment, annual_inc / F.lit(12.0))
+def payment_to_income_sql(installment: str, annual_inc: str) -> str:
+    return safe_ratio_sql(installment, f"({annual_inc} / 12.0D)")
 
 
-def loan_to_income(loan_amnt: Column, annual_inc: Column) -> Column:
-    return safe_ratio(loan_amnt, annual_inc)
+def loan_to_income_sql(loan_amnt: str, annual_inc: str) -> str:
+    return safe_ratio_sql(loan_amnt, annual_inc)
 
 
-def delinq_flag(delinq_2yrs: Column) -> Column:
-    return F.when(delinq_2yrs > 0, 1).otherwise(0).cast("int")
+def delinq_flag_sql(delinq_2yrs: str) -> str:
+    return f"CAST(CASE WHEN {delinq_2yrs} > 0 THEN 1 ELSE 0 END AS INT)"
 
 
-def fico_midpoint(low: Column, high: Column) -> Column:
-    return ((low + high) / F.lit(2.0)).cast("double")
+def fico_midpoint_sql(low: str, high: str) -> str:
+    return f"CAST(({low} + {high}) / 2.0D AS DOUBLE)"
 
 
-def annual_inc_log(annual_inc: Column) -> Column:
-    return F.log1p(annual_inc).cast("double")
+def annual_inc_log_sql(annual_inc: str) -> str:
+    return f"CAST(log1p({annual_inc}) AS DOUBLE)"
+
+
+def loan_to_income(loan_amnt: str, annual_inc: str) -> Column:
+    return F.expr(loan_to_income_sql(ident(loan_amnt), ident(annual_inc)))
 
 
 @dataclass
@@ -78,37 +83,38 @@ class FeatureEngineer:
     dti_cap: float | None
 
     def transform(self, df: DataFrame) -> DataFrame:
-        cols = []
+        """Parse, cap and derive in one projection."""
         present = set(df.columns)
+        cols = []
         for c in df.columns:
+            x = ident(c)
             if c == "int_rate":
-                cols.append(parse_percent(F.col(c)).alias(c))
+                cols.append(f"{percent_sql(x)} AS {x}")
             elif c == "term":
-                cols.append(parse_term(F.col(c)).alias(c))
+                cols.append(f"{term_sql(x)} AS {x}")
             elif c == CAP_COLUMN:
-                cols.append(cap_upper(F.col(c), self.dti_cap).alias(c))
+                cols.append(f"{cap_upper_sql(x, self.dti_cap)} AS {x}")
             else:
-                cols.append(F.col(c))
-        out = df.select(cols)
-        derived = {}
+                cols.append(x)
+        i = ident
         if {"installment", "annual_inc"} <= present:
-            derived["payment_to_income"] = payment_to_income(F.col("installment"), F.col("annual_inc"))
+            cols.append(f"{payment_to_income_sql(i('installment'), i('annual_inc'))} AS payment_to_income")
         if "delinq_2yrs" in present:
-            derived["delinq_flag"] = delinq_flag(F.col("delinq_2yrs"))
+            cols.append(f"{delinq_flag_sql(i('delinq_2yrs'))} AS delinq_flag")
         if {"fico_range_low", "fico_range_high"} <= present:
-            derived["fico_midpoint"] = fico_midpoint(F.col("fico_range_low"), F.col("fico_range_high"))
+            cols.append(f"{fico_midpoint_sql(i('fico_range_low'), i('fico_range_high'))} AS fico_midpoint")
         if {"loan_amnt", "annual_inc"} <= present:
-            derived["loan_to_income"] = loan_to_income(F.col("loan_amnt"), F.col("annual_inc"))
+            cols.append(f"{loan_to_income_sql(i('loan_amnt'), i('annual_inc'))} AS loan_to_income")
         if "emp_length" in present:
-            derived["emp_length_numeric"] = parse_emp_length(F.col("emp_length"))
+            cols.append(f"{emp_length_sql(i('emp_length'))} AS emp_length_numeric")
         if "annual_inc" in present:
-            derived["annual_inc_log"] = annual_inc_log(F.col("annual_inc"))
-        return out.withColumns(derived) if derived else out
+            cols.append(f"{annual_inc_log_sql(i('annual_inc'))} AS annual_inc_log")
+        return df.selectExpr(*cols)
 
 
 def fit_cap(df: DataFrame, column: str = CAP_COLUMN, q: float = CAP_QUANTILE):
     """Exact linearly interpolated ``q`` percentile of a column's non-null values."""
-    res = select_ranks(df, [RankTarget(key=column, value=F.col(column).cast("double"), q=q)])[column]
+    res = select_ranks(df, [RankTarget(key=column, value=f"CAST({ident(column)} AS DOUBLE)", q=q)])[column]
     return res
 
 

@@ -21,6 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.sqltext import ident, lit_sql
 from riskframe.operators.quantiles import RankTarget, select_ranks
 
 ROWS_PER_BUCKET = 200_000
@@ -123,21 +124,22 @@ def position_buckets(df: DataFrame, score: str, id_col: str, label: str, buckets
         targets = []
         for gi, ranks in cuts.items():
             sval, cnt, _ = ordered[gi]
-            cond = F.col(score).isNull() if sval is None else (F.col(score) == F.lit(sval))
+            cond = f"{ident(score)} IS NULL" if sval is None else f"{ident(score)} = {lit_sql(sval)}"
             for r in sorted(set(ranks)):
-                targets.append(RankTarget(key=(gi, r), value=F.col(id_col), where=cond,
+                targets.append(RankTarget(key=(gi, r), value=ident(id_col), where=cond,
                                           rank=r - 1, n_hint=cnt))
         sel = select_ranks(df, targets)
         aggs = []
         keys = []
         for (gi, r), res in sel.items():
             sval = ordered[gi][0]
-            cond = F.col(score).isNull() if sval is None else (F.col(score) == F.lit(sval))
-            v = res.value
-            aggs.append(F.count_if(cond & (F.col(id_col) < F.lit(v)) & (F.col(label) == 1)).alias(f"lb{len(keys)}"))
-            aggs.append(F.count_if(cond & (F.col(id_col) == F.lit(v)) & (F.col(label) != 1)).alias(f"eg{len(keys)}"))
+            cond = f"{ident(score)} IS NULL" if sval is None else f"{ident(score)} = {lit_sql(sval)}"
+            v = lit_sql(res.value)
+            j = len(keys)
+            aggs.append(f"count_if({cond} AND {ident(id_col)} < {v} AND {ident(label)} = 1) AS lb{j}")
+            aggs.append(f"count_if({cond} AND {ident(id_col)} = {v} AND {ident(label)} != 1) AS eg{j}")
             keys.append((gi, r, res))
-        row = df.agg(*aggs).collect()[0]
+        row = df.selectExpr(*aggs).collect()[0]
         for j, (gi, r, res) in enumerate(keys):
             # The rank r-1 row is the last of the first r rows; ties at its id
             # contribute (r - below) rows, goods first.

@@ -4,29 +4,34 @@ Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, so a global median of a billion distinct amounts lands on a
 single reducer. Here the exact k-th value is found by narrowing instead:
 
-1. one aggregate pass takes the row count and a ``percentile_approx`` bracket
-   around each wanted rank, for all wanted ranks of all columns at once;
-2. a second pass counts the values below and inside each bracket, checks that
-   the bracket really holds the rank (the sketch's error bound is verified,
-   not trusted) and estimates how many distinct values it holds;
-3. brackets that are still wide are narrowed again with ``percentile_approx``
-   restricted to the bracket;
-4. the (value, count) pairs of every narrow bracket are aggregated on the
-   cluster and only those few pairs reach the driver.
-
-Each pass is a plain partial-plus-final aggregate, so a value that holds a
+1. one aggregate pass takes, per expression, the row count, an estimate of
+   its distinct values and a ``percentile_approx`` bracket around each
+   wanted rank, for all wanted ranks of all expressions at once;
+2. an expression with few distinct values skips straight to step 4;
+   otherwise a pass counts the values below and inside each bracket and
+   checks that the bracket really holds the rank (the sketch's error bound
+   is verified, not trusted);
+3. brackets that still hold many distinct values are narrowed again with
+   ``percentile_approx`` restricted to the bracket;
+4. the (value, count) pairs inside the final brackets are aggregated on the
+   cluster and only those pairs reach the driver.
+
+Every pass is a plain partial-plus-final aggregate, so a value that holds a
 third of all rows costs nothing extra: it becomes one (value, count) pair.
+Expressions are SQL text (see :mod:`riskframe.functions.sqltext`).
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
 from collections.abc import Hashable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.sqltext import lit_sql
+
 DEFAULT_ACCURACY = 10_000
 DEFAULT_COLLECT_LIMIT = 50_000
 _MAX_ROUNDS = 8
@@ -36,16 +41,16 @@ _MAX_ROUNDS = 8
 class RankTarget:
     """One wanted order statistic.
 
-    ``value`` is a numeric expression over ``df``; nulls are ignored, and
-    ``where`` (if given) restricts the rows. Give either ``q`` (a quantile;
-    the ranks floor and ceil of ``q * (n - 1)`` are selected and linearly
-    interpolated) or ``rank`` (a 0-based rank) together with ``n_hint``,
-    the caller's count of non-null values, used only to aim the sketch.
+    ``value`` is a numeric SQL expression over ``df``; nulls are ignored, and
+    ``where`` (SQL, if given) restricts the rows. Give either ``q`` (a
+    quantile; the ranks floor and ceil of ``q * (n - 1)`` are selected and
+    linearly interpolated) or ``rank`` (a 0-based rank) together with
+    ``n_hint``, the caller's count of values, used only to aim the sketch.
     """
 
     key: Hashable
-    value: Column
-    where: Column | None = None
+    value: str
+    where: str | None = None
     q: float | None = None
     rank: int | None = None
     n_hint: int | None = None
@@ -63,7 +68,7 @@ class RankResult:
 
 @dataclass
 class _Slot:
-    target_index: int
+    group: int
     rank: int
     lo: object = None
     hi: object = None
@@ -71,36 +76,47 @@ class _Slot:
     hi_open: bool = True
     below: int = 0
     inside: int = 0
-    distinct: int = 0
     done: bool = False
     value: object = None
     value_below: int = 0
     value_equal: int = 0
+
+
+@dataclass
+class _Group:
+    value: str
+    where: str | None
+    fracs: list = field(default_factory=list)
+    n: int = 0
+    few: bool = False
     pairs: list = field(default_factory=list)
 
+    def cond(self) -> str:
+        base = f"({self.value}) IS NOT NULL"
+        return base if self.where is None else f"{base} AND ({self.where})"
 
-def _cond(t: RankTarget) -> Column:
-    base = t.value.isNotNull()
-    return base if t.where is None else (base & t.where)
+
+def _pct(x: float) -> float:
+    return min(1.0, max(0.0, x))
 
 
-def _in_bracket(t: RankTarget, s: _Slot) -> Column:
-    c = _cond(t)
+def _in_bracket(g: _Group, s: _Slot) -> str:
+    c = g.cond()
     if not s.lo_open:
-        c = c & (t.value >= F.lit(s.lo))
+        c += f" AND ({g.value}) >= {lit_sql(s.lo)}"
     if not s.hi_open:
-        c = c & (t.value <= F.lit(s.hi))
+        c += f" AND ({g.value}) <= {lit_sql(s.hi)}"
     return c
 
 
-def _below_bracket(t: RankTarget, s: _Slot) -> Column:
+def _below_bracket(g: _Group, s: _Slot) -> str:
     if s.lo_open:
-        return F.lit(False)
-    return _cond(t) & (t.value < F.lit(s.lo))
+        return "FALSE"
+    return f"{g.cond()} AND ({g.value}) < {lit_sql(s.lo)}"
 
 
-def _pct(x: float) -> float:
-    return min(1.0, max(0.0, x))
+def _array(fracs: list[float]) -> str:
+    return "array(" + ", ".join(repr(_pct(f)) + "D" for f in fracs) + ")"
 
 
 def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
@@ -112,45 +128,58 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
         return {}
     eps = 3.0 / accuracy
 
-    # Pass 1: counts and first brackets, aimed at the wanted fraction.
+    groups: list[_Group] = []
+    index: dict[tuple, int] = {}
+    target_group = []
+    for t in targets:
+        k = (t.value, t.where)
+        if k not in index:
+            index[k] = len(groups)
+            groups.append(_Group(t.value, t.where))
+        gi = index[k]
+        target_group.append(gi)
+        frac = t.q if t.q is not None else t.rank / max((t.n_hint or 1) - 1, 1)
+        groups[gi].fracs += [frac - eps, frac + eps]
+
+    # Pass 1: counts, distinct estimates and first brackets of every group.
     aggs = []
-    for i, t in enumerate(targets):
-        v = F.when(_cond(t), t.value)
-        if t.q is not None:
-            frac = t.q
-        else:
-            frac = t.rank / max((t.n_hint or 1) - 1, 1)
-        aggs.append(F.count(v).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(v).alias(f"d{i}"))
-        aggs.append(F.percentile_approx(v, [_pct(frac - eps), _pct(frac + eps)], accuracy).alias(f"b{i}"))
-    first = df.agg(*aggs).collect()[0]
+    for gi, g in enumerate(groups):
+        v = f"CASE WHEN {g.cond()} THEN {g.value} END"
+        aggs += [f"count({v}) AS n{gi}", f"approx_count_distinct({v}) AS d{gi}",
+                 f"percentile_approx({v}, {_array(g.fracs)}, {accuracy}) AS b{gi}"]
+    first = df.selectExpr(*aggs).collect()[0]
 
     results: dict[Hashable, RankResult] = {}
     slots: list[_Slot] = []
-    for i, t in enumerate(targets):
-        n = int(first[f"n{i}"])
-        results[t.key] = RankResult(n=n)
-        if n == 0:
-            continue
-        bracket = first[f"b{i}"]
-        if t.q is not None:
-            pos = t.q * (n - 1)
-            ranks = sorted({math.floor(pos), math.ceil(pos)})
-        else:
-            if not 0 <= t.rank < n:
-                raise ValueError(f"rank {t.rank} outside 0..{n - 1} for {t.key!r}")
-            ranks = [t.rank]
-        few = int(first[f"d{i}"]) <= collect_limit
-        for r in ranks:
-            s = _Slot(target_index=i, rank=r)
-            if few:
-                # Few distinct values: fetch them all, no bracket needed.
-                s.done = True
-            elif bracket is not None:
-                s.lo, s.hi = bracket[0], bracket[1]
-                s.lo_open = s.lo is None
-                s.hi_open = s.hi is None
-            slots.append(s)
+    target_slots: list[list[int]] = []
+    for ti, t in enumerate(targets):
+        gi = target_group[ti]
+        g = groups[gi]
+        g.n = int(first[f"n{gi}"])
+        g.few = int(first[f"d{gi}"]) <= collect_limit
+        results[t.key] = RankResult(n=g.n)
+        mine = []
+        if g.n > 0:
+            bracket = first[f"b{gi}"] or []
+            pos_in_group = [k for k, tj in enumerate(target_group[:ti + 1]) if tj == gi]
+            order = len(pos_in_group) - 1
+            lo, hi = (bracket[2 * order], bracket[2 * order + 1]) if len(bracket) > 2 * order + 1 else (None, None)
+            if t.q is not None:
+                pos = t.q * (g.n - 1)
+                ranks = sorted({math.floor(pos), math.ceil(pos)})
+            else:
+                if not 0 <= t.rank < g.n:
+                    raise ValueError(f"rank {t.rank} outside 0..{g.n - 1} for {t.key!r}")
+                ranks = [t.rank]
+            for r in ranks:
+                s = _Slot(group=gi, rank=r)
+                if g.few:
+                    s.done = True
+                elif lo is not None and hi is not None:
+                    s.lo, s.hi, s.lo_open, s.hi_open = lo, hi, False, False
+                mine.append(len(slots))
+                slots.append(s)
+        target_slots.append(mine)
 
     for _ in range(_MAX_ROUNDS):
         open_slots = [s for s in slots if not s.done]
@@ -159,15 +188,15 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
         # Pass 2: verify brackets and measure them.
         aggs = []
         for j, s in enumerate(open_slots):
-            t = targets[s.target_index]
-            aggs.append(F.count_if(_below_bracket(t, s)).alias(f"lt{j}"))
-            inb = _in_bracket(t, s)
-            aggs.append(F.count_if(inb).alias(f"in{j}"))
-            aggs.append(F.approx_count_distinct(F.when(inb, t.value)).alias(f"d{j}"))
-        row = df.agg(*aggs).collect()[0]
+            g = groups[s.group]
+            inb = _in_bracket(g, s)
+            aggs += [f"count_if({_below_bracket(g, s)}) AS lt{j}", f"count_if({inb}) AS in{j}",
+                     f"approx_count_distinct(CASE WHEN {inb} THEN {g.value} END) AS d{j}"]
+        row = df.selectExpr(*aggs).collect()[0]
         refine = []
         for j, s in enumerate(open_slots):
-            s.below, s.inside, s.distinct = int(row[f"lt{j}"]), int(row[f"in{j}"]), int(row[f"d{j}"])
+            s.below, s.inside = int(row[f"lt{j}"]), int(row[f"in{j}"])
+            distinct = int(row[f"d{j}"])
             ok_low = s.below <= s.rank
             ok_high = s.rank < s.below + s.inside
             if not ok_low:
@@ -176,7 +205,7 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
                 s.hi_open = True
             if not (ok_low and ok_high):
                 continue  # re-measure the widened bracket
-            if s.distinct <= collect_limit:
+            if distinct <= collect_limit:
                 s.done = True
             else:
                 refine.append(s)
@@ -184,34 +213,36 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
             # Pass 3: narrow wide brackets with a sketch of the bracket alone.
             aggs = []
             for j, s in enumerate(refine):
-                t = targets[s.target_index]
+                g = groups[s.group]
                 frac = (s.rank - s.below) / max(s.inside - 1, 1)
-                v = F.when(_in_bracket(t, s), t.value)
-                aggs.append(F.percentile_approx(v, [_pct(frac - eps), _pct(frac + eps)], accuracy)
-                            .alias(f"b{j}"))
-            row = df.agg(*aggs).collect()[0]
+                v = f"CASE WHEN {_in_bracket(g, s)} THEN {g.value} END"
+                aggs.append(f"percentile_approx({v}, {_array([frac - eps, frac + eps])}, {accuracy}) AS b{j}")
+            row = df.selectExpr(*aggs).collect()[0]
             for j, s in enumerate(refine):
                 b = row[f"b{j}"]
                 s.lo, s.hi = b[0], b[1]
                 s.lo_open, s.hi_open = False, False
     else:
-        pending = [s for s in slots if not s.done]
-        if pending:
+        if any(not s.done for s in slots):
             raise RuntimeError("exact rank selection did not converge")
 
-    _collect_pairs(df, targets, slots)
+    _collect_pairs(df, groups, slots)
 
     for s in slots:
+        # Pairs cover the slot's bracket; ``below`` counts the values under it
+        # (0 when the bracket is open below, as for groups fetched whole).
         acc = s.below
-        for v, c in s.pairs:
+        for v, c in groups[s.group].pairs:
+            if not _inside(v, s):
+                continue
             if acc + c > s.rank:
                 s.value, s.value_below, s.value_equal = v, acc, c
                 break
             acc += c
 
-    for i, t in enumerate(targets):
-        mine = [s for s in slots if s.target_index == i]
+    for ti, t in enumerate(targets):
         res = results[t.key]
+        mine = [slots[k] for k in target_slots[ti]]
         if not mine:
             continue
         if t.q is not None:
@@ -229,34 +260,44 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
     return results
 
 
-def _collect_pairs(df: DataFrame, targets: list[RankTarget], slots: list[_Slot]) -> None:
-    """Fetch the sorted (value, count) pairs inside every slot's bracket."""
+def _inside(v, s: _Slot) -> bool:
+    return (s.lo_open or v >= s.lo) and (s.hi_open or v <= s.hi)
+
+
+def _collect_pairs(df: DataFrame, groups: list[_Group], slots: list[_Slot]) -> None:
+    """Fetch the sorted (value, count) pairs of every group inside its slots' brackets."""
+    wanted: dict[int, list[_Slot]] = {}
+    for s in slots:
+        wanted.setdefault(s.group, []).append(s)
+    if not wanted:
+        return
     by_type: dict[str, list[int]] = {}
-    for j, s in enumerate(slots):
-        t = targets[s.target_index]
-        dtype = df.select(t.value.alias("v")).schema["v"].dataType.simpleString()
-        by_type.setdefault(dtype, []).append(j)
+    for gi in wanted:
+        dtype = df.selectExpr(f"{groups[gi].value} AS v").schema["v"].dataType.simpleString()
+        by_type.setdefault(dtype, []).append(gi)
     for dtype, members in by_type.items():
         entries = []
-        for j in members:
-            s = slots[j]
-            t = targets[s.target_index]
-            entries.append(F.when(_in_bracket(t, s),
-                                  F.struct(F.lit(j).alias("slot"), t.value.cast(dtype).alias("v"))))
-        exploded = (df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-                    .select("e.slot", "e.v"))
-        rows = exploded.groupBy("slot", "v").count().collect()
+        for gi in members:
+            g = groups[gi]
+            if g.few:
+                cond = g.cond()
+            else:
+                cond = " OR ".join(f"({_in_bracket(g, s)})" for s in wanted[gi])
+            entries.append(f"CASE WHEN {cond} THEN named_struct('g', {gi}, 'v', CAST({g.value} AS {dtype})) END")
+        arr = f"filter(array({', '.join(entries)}), e -> e IS NOT NULL)"
+        rows = (df.selectExpr(f"explode({arr}) AS e").selectExpr("e.g AS g", "e.v AS v")
+                .groupBy("g", "v").count().collect())
         for r in rows:
-            slots[r["slot"]].pairs.append((r["v"], int(r["count"])))
-    for s in slots:
-        s.pairs.sort(key=lambda p: p[0])
+            groups[r["g"]].pairs.append((r["v"], int(r["count"])))
+    for g in groups:
+        g.pairs.sort(key=lambda p: p[0])
 
 
 def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float, *,
-                      where: Column | None = None,
+                      where: str | None = None,
                       accuracy: int = DEFAULT_ACCURACY) -> dict[str, RankResult]:
     """Linearly interpolated ``q``-quantile of each column's non-null values."""
-    targets = [RankTarget(key=c, value=F.col(c), where=where, q=q) for c in columns]
+    targets = [RankTarget(key=c, value=f"CAST(`{c}` AS DOUBLE)", where=where, q=q) for c in columns]
     return select_ranks(df, targets, accuracy=accuracy)
 
 
@@ -269,8 +310,8 @@ def approx_percentiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float
     """
     aggs = []
     for i, c in enumerate(columns):
-        aggs.append(F.percentile_approx(F.col(c).cast("double"), list(qs), accuracy).alias(f"p{i}"))
-        aggs.append(F.count(c).alias(f"n{i}"))
-    wide = df.agg(*aggs)
+        aggs.append(f"percentile_approx(CAST(`{c}` AS DOUBLE), {_array(list(qs))}, {accuracy}) AS p{i}")
+        aggs.append(f"count(`{c}`) AS n{i}")
+    wide = df.selectExpr(*aggs)
     stack = ", ".join(f"'{c}', p{i}, n{i}" for i, c in enumerate(columns))
     return wide.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, quantiles, non_null)")

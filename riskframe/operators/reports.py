@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.bands import APPROVAL_CUTOFF, TIER_ORDER, income_band, score_band, tier_rank
+from riskframe.functions.bands import APPROVAL_CUTOFF, TIER_ORDER, income_band, score_band_sql, tier_rank
+from riskframe.functions.sqltext import ident, in_list
 from riskframe.functions.parsing import issue_month
 from riskframe.functions.rounding import percent_half_up, ratio_half_up, round_half_even
 from riskframe.operators.ordering import position_buckets
@@ -52,7 +53,7 @@ def default_by_purpose(cleaned: DataFrame) -> DataFrame:
 
 def monthly_default_trend(cleaned: DataFrame) -> DataFrame:
     """Loans, defaults and default % per readable issue month, in time order."""
-    return (cleaned.select(issue_month(F.col("issue_d")).alias("issue_month"), LABEL)
+    return (cleaned.select(issue_month("issue_d").alias("issue_month"), LABEL)
             .where(F.col("issue_month").isNotNull())
             .groupBy("issue_month").agg(*_rate_measures())
             .select("issue_month", "total_loans", "defaults",
@@ -103,7 +104,7 @@ def tier_concentration(scores: DataFrame) -> DataFrame:
 
 def kpi_summary(scored: DataFrame) -> DataFrame:
     """One row of headline figures; dashboard rounding (half to even)."""
-    median = select_ranks(scored, [RankTarget(key="m", value=F.col(SCORE).cast("double"), q=0.5)])["m"].value
+    median = select_ranks(scored, [RankTarget(key="m", value=f"CAST({ident(SCORE)} AS DOUBLE)", q=0.5)])["m"].value
     cols = scored.columns
     amount = F.avg("loan_amnt") if "loan_amnt" in cols else F.lit(0.0)
     rate = F.avg("int_rate") if "int_rate" in cols else F.lit(0.0)
@@ -268,7 +269,7 @@ def tier_outcome_counts(scored: DataFrame) -> DataFrame:
 
 def default_by_score_band(scored: DataFrame) -> DataFrame:
     """Loans, defaults and unrounded default rate per score band."""
-    return (scored.select(score_band(F.col(SCORE)).alias("score_band"), LABEL)
+    return (scored.select(F.expr(score_band_sql(ident(SCORE))).alias("score_band"), LABEL)
             .where(F.col("score_band").isNotNull())
             .groupBy("score_band").agg(F.count(F.lit(1)).alias("loans"), _defaults().alias("defaults"))
             .select("score_band", "loans", "defaults", (F.col("defaults") / F.col("loans")).alias("default_rate"))
@@ -344,13 +345,13 @@ def score_density(scored: DataFrame, bins: int = 50) -> DataFrame:
             .orderBy(LABEL, "bin"))
 
 
-def _member(values, column: Column) -> Column:
+def _member_sql(values, column: str) -> str:
     """A slice list matches when it is null (all values) or holds the value exactly."""
     if values is None:
-        return F.lit(True)
+        return "TRUE"
     if len(values) == 0:
-        return F.lit(False)
-    return F.coalesce(column.isin(list(values)), F.lit(False))
+        return "FALSE"
+    return f"coalesce({in_list(column, list(values))}, FALSE)"
 
 
 def slice_measures(scored: DataFrame, slices: DataFrame, max_slices: int = 1_000) -> DataFrame:
@@ -365,24 +366,25 @@ def slice_measures(scored: DataFrame, slices: DataFrame, max_slices: int = 1_000
     if len(rows) > max_slices:
         raise ValueError(f"more than {max_slices} report slices")
     rows.sort(key=lambda r: r["slice_id"])
-    term_int = F.col("term").cast("double")
+    out_schema = ("slice_id int, slice_name string, loans bigint, default_rate double, "
+                  "approval_rate double, avg_credit_score double, avg_predicted_proba double")
+    if not rows:
+        return spark.createDataFrame([], out_schema)
     aggs = []
     for i, r in enumerate(rows):
-        cond = (_member(r["risk_tiers"], F.col(TIER)) & _member(r["grades"], F.col("grade"))
-                & _member(r["home_ownership"], F.col("home_ownership"))
-                & _member(None if r["terms"] is None else [float(t) for t in r["terms"] if t is not None]
-                          if r["terms"] is not None else None, term_int))
-        aggs += [F.count_if(cond).alias(f"n{i}"),
-                 F.count_if(cond & (F.col(LABEL) == 1)).alias(f"d{i}"),
-                 F.count_if(cond & (F.col(SCORE) >= APPROVAL_CUTOFF)).alias(f"a{i}"),
-                 F.avg(F.when(cond, F.col(SCORE))).alias(f"s{i}"),
-                 F.avg(F.when(cond, F.col("predicted_proba"))).alias(f"p{i}")]
-    res = scored.agg(*aggs).collect()[0] if rows else None
+        terms = None if r["terms"] is None else [float(t) for t in r["terms"] if t is not None]
+        cond = " AND ".join([_member_sql(r["risk_tiers"], ident(TIER)), _member_sql(r["grades"], "`grade`"),
+                             _member_sql(r["home_ownership"], "`home_ownership`"),
+                             _member_sql(terms, "CAST(`term` AS DOUBLE)")])
+        aggs += [f"count_if({cond}) AS n{i}", f"count_if(({cond}) AND `bad_loan` = 1) AS d{i}",
+                 f"count_if(({cond}) AND `credit_score` >= {APPROVAL_CUTOFF}) AS a{i}",
+                 f"avg(CASE WHEN {cond} THEN `credit_score` END) AS s{i}",
+                 f"avg(CASE WHEN {cond} THEN `predicted_proba` END) AS p{i}"]
+    res = scored.selectExpr(*aggs).collect()[0]
     out = []
     for i, r in enumerate(rows):
         n = int(res[f"n{i}"])
         out.append((r["slice_id"], r["slice_name"], n,
                     res[f"d{i}"] / n if n else 0.0, res[f"a{i}"] / n if n else 0.0,
                     res[f"s{i}"] if n else None, res[f"p{i}"] if n else None))
-    return spark.createDataFrame(out, "slice_id int, slice_name string, loans bigint, default_rate double, "
-                                      "approval_rate double, avg_credit_score double, avg_predicted_proba double")
+    return spark.createDataFrame(out, out_schema)

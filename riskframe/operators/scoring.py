@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.bands import risk_tier
+from riskframe.functions.bands import risk_tier_sql
+from riskframe.functions.sqltext import dlit, ident
 
 # Points-to-double-odds scaling: base score, points per doubling, odds factor.
 BASE_SCORE = 600.0
@@ -32,14 +33,17 @@ class LinearModel:
     intercept: float
     weights: dict[str, float]
 
-    def log_odds(self) -> Column:
-        z = F.lit(float(self.intercept))
+    def log_odds_sql(self) -> str:
+        z = dlit(self.intercept)
         for name, w in self.weights.items():
-            z = z + F.lit(float(w)) * F.col(name).cast("double")
+            z = f"({z} + {dlit(w)} * CAST({ident(name)} AS DOUBLE))"
         return z
 
+    def probability_sql(self) -> str:
+        return f"CAST(1.0D / (1.0D + exp(-({self.log_odds_sql()}))) AS DOUBLE)"
+
     def probability(self) -> Column:
-        return (F.lit(1.0) / (F.lit(1.0) + F.exp(-self.log_odds()))).cast("double")
+        return F.expr(self.probability_sql())
 
 
 def load_linear_model(coefficients: DataFrame, model_version: str, max_rows: int = 10_000) -> LinearModel:
@@ -60,15 +64,20 @@ def load_linear_model(coefficients: DataFrame, model_version: str, max_rows: int
     return LinearModel(intercept=intercept, weights=dict(sorted(weights.items())))
 
 
-def clip_keep_null(c: Column, lo: float, hi: float) -> Column:
+def clip_keep_null_sql(x: str, lo: float, hi: float) -> str:
     """Clip to [lo, hi] but keep null as null (``least``/``greatest`` would not)."""
-    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
+    return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) ELSE least(greatest({x}, {dlit(lo)}), {dlit(hi)}) END"
 
 
-def pdo_score(proba: Column) -> Column:
+def pdo_score_sql(proba: str) -> str:
     """``600 + 20 * log2(((1 - q) / q) * 19)`` with q clipped to [1e-6, 1 - 1e-6]."""
-    q = clip_keep_null(proba, PROBA_EPS, 1.0 - PROBA_EPS)
-    return (F.lit(BASE_SCORE) + F.lit(PDO) * F.log2(((F.lit(1.0) - q) / q) * F.lit(ODDS_FACTOR))).cast("double")
+    q = clip_keep_null_sql(proba, PROBA_EPS, 1.0 - PROBA_EPS)
+    return (f"CAST({dlit(BASE_SCORE)} + {dlit(PDO)} * log2(((1.0D - {q}) / {q}) * {dlit(ODDS_FACTOR)}) "
+            f"AS DOUBLE)")
+
+
+def pdo_score(proba: str) -> Column:
+    return F.expr(pdo_score_sql(ident(proba)))
 
 
 @dataclass
@@ -78,21 +87,22 @@ class ScoreScale:
     low: float | None
     high: float | None
 
-    def scaled(self, raw: Column, clamp: bool = False) -> Column:
+    def scaled_sql(self, raw: str, clamp: bool = False) -> str:
         """``300 + 600 (raw - low) / (high - low)`` rounded half to even.
 
         A constant book (high == low) gives 300 for every row. With ``clamp``
         the value is first limited to 300..900, for batches scored later.
         """
         if self.low is None or self.high is None:
-            return F.lit(None).cast("int")
+            return "CAST(NULL AS INT)"
         if self.high == self.low:
-            return F.when(raw.isNotNull(), F.lit(SCORE_MIN)).cast("int")
+            return f"CAST(CASE WHEN {raw} IS NOT NULL THEN {SCORE_MIN} END AS INT)"
         span = float(self.high) - float(self.low)
-        x = F.lit(float(SCORE_MIN)) + F.lit(float(SCORE_MAX - SCORE_MIN)) * (raw - F.lit(float(self.low))) / F.lit(span)
+        x = (f"({dlit(SCORE_MIN)} + {dlit(SCORE_MAX - SCORE_MIN)} * ({raw} - {dlit(self.low)}) "
+             f"/ {dlit(span)})")
         if clamp:
-            x = clip_keep_null(x, float(SCORE_MIN), float(SCORE_MAX))
-        return F.rint(x).cast("int")
+            x = clip_keep_null_sql(x, float(SCORE_MIN), float(SCORE_MAX))
+        return f"CAST(rint({x}) AS INT)"
 
 
 def fit_scale(raw_scored: DataFrame, raw_col: str = "raw_score") -> ScoreScale:
@@ -101,14 +111,16 @@ def fit_scale(raw_scored: DataFrame, raw_col: str = "raw_score") -> ScoreScale:
 
 
 def with_probability(df: DataFrame, model: LinearModel) -> DataFrame:
-    p = model.probability()
-    return df.withColumn("predicted_proba", p).withColumn("raw_score", pdo_score(F.col("predicted_proba")))
+    """Append predicted_proba and raw_score (one projection)."""
+    p = model.probability_sql()
+    return df.selectExpr("*", f"{p} AS predicted_proba", f"{pdo_score_sql(p)} AS raw_score")
 
 
 def with_scores(df: DataFrame, scale: ScoreScale, clamp: bool = False) -> DataFrame:
-    return (df.withColumn("credit_score", scale.scaled(F.col("raw_score"), clamp=clamp))
-              .withColumn("risk_tier", F.when(F.col("credit_score").isNotNull(),
-                                              risk_tier(F.col("credit_score")))))
+    """Append credit_score and risk_tier (one projection)."""
+    score = scale.scaled_sql("`raw_score`", clamp=clamp)
+    return df.selectExpr("*", f"{score} AS credit_score",
+                         f"CASE WHEN {score} IS NOT NULL THEN {risk_tier_sql(score)} END AS risk_tier")
 
 
 def score_book(features: DataFrame, model: LinearModel, scale: ScoreScale | None = None) -> tuple[DataFrame, ScoreScale]:

@@ -78,10 +78,10 @@ def parse_loan_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rate, term, employment length and issue month of every raw record."""
     raw = loan_book(spark, data_dir).raw()
     return raw.select("loan_id", "loaded_at",
-                      try_parse_percent(F.col("int_rate")).alias("int_rate_pct"),
-                      parse_term(F.col("term")).alias("term_months"),
-                      parse_emp_length(F.col("emp_length")).alias("emp_length_years"),
-                      issue_month(F.col("issue_d")).alias("issue_month"))
+                      try_parse_percent("int_rate").alias("int_rate_pct"),
+                      parse_term("term").alias("term_months"),
+                      parse_emp_length("emp_length").alias("emp_length_years"),
+                      issue_month("issue_d").alias("issue_month"))
 
 
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:

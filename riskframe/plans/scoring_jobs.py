@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.bands import rating, score_band
+from riskframe.functions.bands import rating, score_band_sql
 from riskframe.operators import metrics, reports
 from riskframe.operators.sampling import seeded_sample
 from riskframe.plans.book import loan_book
@@ -157,7 +157,7 @@ def scored_sample_of(scored: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
     """Seeded sample of up to ``n`` scored loans with the dashboard's detail columns."""
     cols = [c for c in SAMPLE_COLUMNS if c in scored.columns]
     sample = seeded_sample(scored, n)
-    return sample.select(*cols, score_band(F.col("credit_score")).alias("score_band"))
+    return sample.select(*cols, F.expr(score_band_sql("`credit_score`")).alias("score_band"))
 
 
 def scored_sample(spark: SparkSession, data_dir: str) -> DataFrame:

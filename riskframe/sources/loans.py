@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.functions.sqltext import ident, in_list
+
 # Text values the loan exports use for "no value". 'NONE' is deliberately
 # absent: it is a real home-ownership category.
 NULL_TOKENS = ["", "n/a", "N/A", "NA", "NULL", "null", "NaN", "nan", "None"]
@@ -108,16 +110,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def null_token(c: Column) -> Column:
-    """Turn the export's missing-value tokens into SQL NULL (text columns only)."""
-    return F.when(c.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+def null_token_sql(x: str) -> str:
+    """SQL turning the export's missing-value tokens into NULL (text columns only)."""
+    return f"CASE WHEN {in_list(x, NULL_TOKENS)} THEN CAST(NULL AS STRING) ELSE {x} END"
+
+
+def null_token(c: str) -> Column:
+    return F.expr(null_token_sql(ident(c)))
 
 
 def with_null_tokens(df: DataFrame) -> DataFrame:
     """Apply :func:`null_token` to every string column, keeping column order."""
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    return df.select([null_token(F.col(c)).alias(c) if c in text else F.col(c)
-                      for c in df.columns])
+    return df.selectExpr(*[f"{null_token_sql(ident(c))} AS {ident(c)}" if c in text else ident(c)
+                           for c in df.columns])
 
 
 def read_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:

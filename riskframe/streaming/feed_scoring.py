@@ -10,13 +10,13 @@ exactly-once results without losing or repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.parsing import parse_term, try_parse_percent
 from riskframe.operators.features import loan_to_income
-from riskframe.operators.scoring import LinearModel, ScoreScale, pdo_score
-from riskframe.functions.bands import risk_tier
+from riskframe.operators.scoring import LinearModel, ScoreScale, pdo_score_sql
+from riskframe.functions.bands import risk_tier_sql
 from riskframe.sources.feed import accepted_rows, parse_feed_lines, rejected_rows
 from riskframe.sources.loans import FEED_LINES_SCHEMA
 
@@ -31,16 +31,16 @@ def score_applications(accepted: DataFrame, model: LinearModel, scale: ScoreScal
     """
     feats = accepted.select(
         "file_name", "line_no", "loan_id",
-        try_parse_percent(F.col("int_rate")).alias("int_rate"),
-        parse_term(F.col("term")).alias("term"),
-        loan_to_income(F.col("loan_amnt"), F.col("annual_inc")).alias("loan_to_income"),
+        try_parse_percent("int_rate").alias("int_rate"),
+        parse_term("term").alias("term"),
+        loan_to_income("loan_amnt", "annual_inc").alias("loan_to_income"),
         F.col("loan_amnt"), F.col("annual_inc"), F.col("installment"), F.col("dti"),
         F.col("fico_range_low"), F.col("fico_range_high"))
-    usable: Column = F.col("int_rate").isNotNull() & F.col("term").isNotNull()
-    p = F.when(usable, model.probability())
-    scored = feats.withColumn("predicted_proba", p).withColumn("raw_score", pdo_score(F.col("predicted_proba")))
-    scored = scored.withColumn("credit_score", scale.scaled(F.col("raw_score"), clamp=True))
-    scored = scored.withColumn("risk_tier", F.when(F.col("credit_score").isNotNull(), risk_tier(F.col("credit_score"))))
+    p = f"CASE WHEN `int_rate` IS NOT NULL AND `term` IS NOT NULL THEN {model.probability_sql()} END"
+    scored = feats.selectExpr("*", f"{p} AS predicted_proba").selectExpr("*", f"{pdo_score_sql('`predicted_proba`')} AS raw_score")
+    score = scale.scaled_sql("`raw_score`", clamp=True)
+    scored = scored.selectExpr("*", f"{score} AS credit_score",
+                               f"CASE WHEN {score} IS NOT NULL THEN {risk_tier_sql(score)} END AS risk_tier")
     return scored.select(*SCORED_COLUMNS)
 
 
