@@ -13,8 +13,10 @@ table of a few rows per feature.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,34 @@ class BinSpec:
     feature: str
     bins: list[tuple[int, float | None, float | None]]  # (bin_index, lower, upper), ascending
 
+    def is_partition(self) -> bool:
+        """True when the bins do not overlap (each value has at most one bin)."""
+        lo_key = [(-math.inf if lo is None else lo, math.inf if hi is None else hi) for _, lo, hi in self.bins]
+        lo_key.sort()
+        return all(prev[1] <= nxt[0] for prev, nxt in zip(lo_key, lo_key[1:]))
+
+    def splits(self) -> tuple[list[float], list[int | None]] | None:
+        """Bucketizer splits and the bin index of each bucket, when the bins are
+        contiguous in index order; None otherwise."""
+        bins = sorted(self.bins, key=lambda b: (-math.inf if b[1] is None else b[1]))
+        for (_, _, hi), (_, lo, _) in zip(bins, bins[1:]):
+            if hi is None or lo is None or hi != lo:
+                return None
+        splits: list[float] = []
+        index: list[int | None] = []
+        first_lo = bins[0][1]
+        if first_lo is not None:
+            splits.append(-math.inf)
+            index.append(None)
+        splits.append(-math.inf if first_lo is None else float(first_lo))
+        for idx, _, hi in bins:
+            splits.append(math.inf if hi is None else float(hi))
+            index.append(idx)
+        if bins[-1][2] is not None:
+            splits.append(math.inf)
+            index.append(None)
+        return splits, index
+
     def bin_sql(self, x: str | None = None) -> str:
         """SQL of the bin index holding ``x``; 0 for null; null when no bin holds it."""
         x = x or f"CAST({ident(self.feature)} AS DOUBLE)"
@@ -61,22 +91,64 @@ def load_bin_specs(edges: DataFrame, present: list[str] | None = None, max_rows:
     return [BinSpec(f, sorted(by_feature[f])) for f in order_features(names)]
 
 
+def with_bins(df: DataFrame, specs: list[BinSpec], prefix: str = "__bin_") -> DataFrame:
+    """Add ``<prefix><feature>`` with the bin index holding each value.
+
+    Contiguous bins are assigned by MLlib's ``Bucketizer`` (a binary search
+    over the edges in the JVM) and give an int column: 0 for null, null when
+    no bin holds the value. Edge tables whose bins overlap or leave gaps give
+    an array of every bin holding the value (a CASE per bin).
+    """
+    fast = [(s, s.splits()) for s in specs]
+    bucketed = [(s, sp) for s, sp in fast if sp is not None]
+    out = df
+    if bucketed:
+        tmp_in = [f"__x_{i}" for i in range(len(bucketed))]
+        tmp_out = [f"__k_{i}" for i in range(len(bucketed))]
+        out = out.selectExpr("*", *[f"CAST({ident(s.feature)} AS DOUBLE) AS {t}"
+                                    for (s, _), t in zip(bucketed, tmp_in)])
+        out = Bucketizer(splitsArray=[sp[0] for _, sp in bucketed], inputCols=tmp_in, outputCols=tmp_out,
+                         handleInvalid="keep").transform(out)
+    exprs = []
+    for i, (s, sp) in enumerate(bucketed):
+        mapping = "array(" + ", ".join("CAST(NULL AS INT)" if b is None else str(b) for b in sp[1]) + ")"
+        exprs.append(f"CASE WHEN __x_{i} IS NULL THEN {MISSING_BIN} "
+                     f"ELSE try_element_at({mapping}, CAST(__k_{i} AS INT) + 1) END AS {ident(prefix + s.feature)}")
+    for s, sp in fast:
+        if sp is not None:
+            continue
+        x = f"CAST({ident(s.feature)} AS DOUBLE)"
+        cases = [f"CASE WHEN {x} IS NULL THEN {MISSING_BIN} END"]
+        cases += [f"CASE WHEN {x} IS NOT NULL AND {range_cond(x, lo, hi)} THEN {idx} END" for idx, lo, hi in s.bins]
+        exprs.append(f"filter(array({', '.join(cases)}), b -> b IS NOT NULL) AS {ident(prefix + s.feature)}")
+    return out.selectExpr(*[ident(c) for c in df.columns], *exprs)
+
+
 def bin_counts(df: DataFrame, specs: list[BinSpec], label: str = LABEL) -> DataFrame:
     """(feature, bin_index, count, goods, bads) over all rows, in one pass.
 
-    Each bin counts every row whose value lies in it, so edge tables whose
-    bins overlap count a row once per bin holding it; null values count in
-    the Missing bin (0).
+    Each bin counts every row whose value lies in it; null values count in
+    the Missing bin (0). The per-feature bins are unpivoted with ``stack``
+    and counted by one grouped aggregate (partial aggregation keeps the
+    shuffle at one row per feature and bin per task).
     """
-    parts = []
-    for s in specs:
-        x = f"CAST({ident(s.feature)} AS DOUBLE)"
-        hits = [f"CASE WHEN {x} IS NULL THEN {MISSING_BIN} END"]
-        hits += [f"CASE WHEN {x} IS NOT NULL AND {range_cond(x, lo, hi)} THEN {idx} END" for idx, lo, hi in s.bins]
-        parts.append(f"{slit(s.feature)}, filter(array({', '.join(hits)}), b -> b IS NOT NULL)")
-    return (df.selectExpr(f"stack({len(specs)}, {', '.join(parts)}) AS (feature, bins)", f"{ident(label)} AS y")
-            .selectExpr("feature", "explode(bins) AS bin_index", "y")
-            .groupBy("feature", "bin_index")
+    needed = sorted({s.feature for s in specs} | {label})
+    binned = with_bins(df.select(*needed), specs)
+    contiguous = all(s.splits() is not None for s in specs)
+    if contiguous:
+        parts = ", ".join(f"{slit(s.feature)}, {ident('__bin_' + s.feature)}" for s in specs)
+        pairs = (binned.selectExpr(f"stack({len(specs)}, {parts}) AS (feature, bin_index)", f"{ident(label)} AS y")
+                 .where("bin_index IS NOT NULL"))
+    else:
+        def as_array(s: BinSpec) -> str:
+            b = ident("__bin_" + s.feature)
+            if s.splits() is None:
+                return b
+            return f"CASE WHEN {b} IS NULL THEN array() ELSE array({b}) END"
+        parts = ", ".join(f"{slit(s.feature)}, {as_array(s)}" for s in specs)
+        pairs = (binned.selectExpr(f"stack({len(specs)}, {parts}) AS (feature, bins)", f"{ident(label)} AS y")
+                 .selectExpr("feature", "explode(bins) AS bin_index", "y"))
+    return (pairs.groupBy("feature", "bin_index")
             .agg(F.count(F.lit(1)).alias("count"),
                  F.count_if(F.col("y") == 0).alias("goods"),
                  F.count_if(F.col("y") == 1).alias("bads")))
@@ -149,21 +221,23 @@ class WoeModel:
     specs: list[BinSpec]
     woe: dict[str, dict[int, float | None]]
 
-    def columns_sql(self) -> list[str]:
-        """``<feature>_woe`` expressions: the bin's WoE, 0.0 for null values and null WoE."""
-        cols = []
-        for s in self.specs:
-            x = f"CAST({ident(s.feature)} AS DOUBLE)"
-            branches = [(f"{x} IS NULL", "0.0D")]
-            for idx, lo, hi in s.bins:
-                val = self.woe.get(s.feature, {}).get(idx)
-                branches.append((range_cond(x, lo, hi), dlit(0.0 if val is None else val)))
-            cols.append(f"{case(branches, '0.0D')} AS {ident(s.feature + '_woe')}")
-        return cols
-
     def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+        """``keep`` columns plus one ``<feature>_woe`` per feature: the WoE of the
+        (first) bin holding the value; 0.0 for nulls, values in no bin and
+        bins whose WoE is null."""
         keep = keep if keep is not None else ["loan_id", LABEL]
-        return df.selectExpr(*[ident(c) for c in keep if c in df.columns], *self.columns_sql())
+        keep = [c for c in keep if c in df.columns]
+        binned = with_bins(df.select(*sorted(set(keep) | {s.feature for s in self.specs})), self.specs)
+        cols = []
+        for s in self.specs:
+            woes = self.woe.get(s.feature, {})
+            top = max([idx for idx, _, _ in s.bins] + [0])
+            lookup = "array(" + ", ".join(dlit(0.0 if woes.get(k) is None else woes[k]) for k in range(top + 1)) + ")"
+            b = ident("__bin_" + s.feature)
+            first = b if s.splits() is not None else f"try_element_at({b}, 1)"
+            cols.append(f"CASE WHEN {first} IS NULL OR {first} <= 0 THEN 0.0D "
+                        f"ELSE coalesce(try_element_at({lookup}, {first} + 1), 0.0D) END AS {ident(s.feature + '_woe')}")
+        return binned.selectExpr(*[ident(c) for c in keep], *cols)
 
 
 def fit_woe(table: DataFrame, specs: list[BinSpec]) -> WoeModel:

@@ -1,9 +1,12 @@
 """The loan book's stage chain: raw records -> cleaned -> engineered -> scored.
 
-Each stage is a lazy DataFrame built from the previous one plus a small
-fitted state (fill values, the dti cap, the score scale). :class:`LoanBook`
-fits each state once per input folder and session and keeps the lazy frames,
-so the reports that read the scored book share those fits and plans.
+Each stage is built from the previous one plus a small fitted state (fill
+values, the dti cap, the score scale). :class:`LoanBook` fits each state once
+per input folder and session. The engineered stage, which every model job and
+report starts from, is written once as a Parquet stage table in the shared
+folder and read back: later jobs scan only the columns they need instead of
+re-parsing the raw export, and the written table cuts the lineage so a lost
+executor never replays the cleaning chain. Scoring is a projection on top.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from riskframe.operators.cleaning import Cleaner, filter_status, fit_cleaner
 from riskframe.operators.features import FeatureEngineer, fit_features
 from riskframe.operators.scoring import LinearModel, ScoreScale, fit_scale, load_linear_model, \
     with_probability, with_scores
+from riskframe.session import stage_path
 from riskframe.sources.loans import read_loan_book, read_table
+from riskframe.sources.sinks import write_table
 
 FROZEN_MODEL = "frozen_v1"
 
@@ -53,8 +58,14 @@ class LoanBook:
     def engineer(self) -> FeatureEngineer:
         return self._once("engineer", lambda: fit_features(self.cleaned()))
 
+    def features_plan(self) -> DataFrame:
+        """The engineered book as a lazy plan over the raw export."""
+        return self._once("features_plan", lambda: self.engineer().transform(self.cleaned()))
+
     def features(self) -> DataFrame:
-        return self._once("features", lambda: self.engineer().transform(self.cleaned()))
+        """The engineered book, read from its stage table (written on first use)."""
+        return self._once("features", lambda: write_table(self.features_plan(),
+                                                          stage_path(self.spark, "engineered_book")))
 
     def model(self, version: str = FROZEN_MODEL) -> LinearModel:
         return self._once(("model", version), lambda: load_linear_model(

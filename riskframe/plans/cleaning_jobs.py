@@ -34,9 +34,8 @@ def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engineered feature table (parsed rate and term, capped dti, six derived
-    features), written as a stage table."""
-    book = loan_book(spark, data_dir)
-    return write_table(book.features(), stage_path(spark, "engineer_features"))
+    features), written once per session as the book's stage table."""
+    return loan_book(spark, data_dir).features()
 
 
 def fit_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
