@@ -60,7 +60,7 @@ def cumulative_by_value(agg: DataFrame, value: str, sums: list[str], ascending:
     offsets = []
     run = {s: 0 for s in sums}
     for r in totals:
-        offsets.append((float(r["__bucket"]), *[run[s] for s in sums]))
+        offsets.append((float(r["__bucket"]), *[float(run[s]) for s in sums]))
         for s in sums:
             run[s] += r[s] or 0
     off_df = agg.sparkSession.createDataFrame(
