@@ -20,7 +20,7 @@ from riskframe.operators.features import FeatureEngineer, fit_features
 from riskframe.operators.scoring import LinearModel, ScoreScale, fit_scale, load_linear_model, \
     with_probability, with_scores
 from riskframe.session import stage_path
-from riskframe.sources.loans import read_loan_book, read_table
+from riskframe.sources.loans import read_loan_book, read_table, with_null_tokens
 from riskframe.sources.sinks import write_table
 
 FROZEN_MODEL = "frozen_v1"
@@ -46,8 +46,14 @@ class LoanBook:
         return self._once("raw", lambda: read_loan_book(self.spark, self.data_dir))
 
     def final_outcomes(self) -> DataFrame:
-        """Raw records whose status is exactly one of the final outcomes."""
-        return self._once("final", lambda: filter_status(self.raw()))
+        """Raw records whose status is exactly one of the final outcomes.
+
+        The status filter is applied to the stored text before the missing-value
+        tokens are mapped (no token is a final status), so it reaches the
+        Parquet scan as a pushed-down ``IN`` filter.
+        """
+        return self._once("final", lambda: with_null_tokens(
+            filter_status(read_table(self.spark, self.data_dir, "loan_book"))))
 
     def cleaner(self) -> Cleaner:
         return self._once("cleaner", lambda: fit_cleaner(self.final_outcomes()))
