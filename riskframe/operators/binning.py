@@ -197,7 +197,10 @@ def binning_table(df: DataFrame, specs: list[BinSpec], label: str = LABEL) -> Da
         (F.sum("bads") / F.lit(float(n_all)) if n_all else F.lit(None).cast("double")).alias("event_rate"),
         F.lit(None).cast("double").alias("woe"),
         F.coalesce(F.sum("iv"), F.lit(0.0)).alias("iv"))
-    return bins.unionByName(totals)
+    # The table has a few rows per feature: compute it once and hand out the
+    # rows, so IV, selection and WoE lookups do not rescan the book.
+    table = bins.unionByName(totals)
+    return df.sparkSession.createDataFrame(table.collect(), table.schema)
 
 
 def information_value(table: DataFrame) -> DataFrame:

@@ -34,6 +34,9 @@ from riskframe.functions.sqltext import lit_sql
 
 DEFAULT_ACCURACY = 10_000
 DEFAULT_COLLECT_LIMIT = 50_000
+# An expression with at most this many distinct values is fetched whole;
+# above it, only the values inside the verified brackets are fetched.
+DEFAULT_FETCH_WHOLE = 2_000
 _MAX_ROUNDS = 8
 
 
@@ -121,8 +124,10 @@ def _array(fracs: list[float]) -> str:
 
 def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
                  accuracy: int = DEFAULT_ACCURACY,
-                 collect_limit: int = DEFAULT_COLLECT_LIMIT) -> dict[Hashable, RankResult]:
+                 collect_limit: int = DEFAULT_COLLECT_LIMIT,
+                 fetch_whole: int = DEFAULT_FETCH_WHOLE) -> dict[Hashable, RankResult]:
     """Exact order statistics of several expressions over ``df``; see module doc."""
+    fetch_whole = min(fetch_whole, collect_limit)
     targets = list(targets)
     if not targets:
         return {}
@@ -156,7 +161,7 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
         gi = target_group[ti]
         g = groups[gi]
         g.n = int(first[f"n{gi}"])
-        g.few = int(first[f"d{gi}"]) <= collect_limit
+        g.few = int(first[f"d{gi}"]) <= fetch_whole
         results[t.key] = RankResult(n=g.n)
         mine = []
         if g.n > 0:
