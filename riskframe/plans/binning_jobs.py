@@ -49,12 +49,13 @@ def _optimal(feats: DataFrame):
     names = kept_features(feats)
     pre_specs = optimal_binning.quantile_prebins(feats, names)
     pre = optimal_binning.prebin_counts(feats, pre_specs)
-    runs = optimal_binning.optimal_merge(pre, min_share=optimal_binning.MIN_PREBIN_SHARE)
+    runs = optimal_binning.optimal_merge(pre, min_share=optimal_binning.MIN_PREBIN_SHARE, allow_auto=True)
     return optimal_binning.merged_specs(pre_specs, runs)
 
 
 def optimal_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IV-maximising monotone merge of each feature's pre-bins, as a bin table."""
+    """IV-maximising merge of each feature's pre-bins under an automatically chosen
+    event-rate shape (monotone, or a peak or valley worth 10% more IV), as a bin table."""
     feats = _features(spark, data_dir)
     specs = _optimal(feats)
     return binning.binning_table(feats, specs)
@@ -121,7 +122,7 @@ def woe_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     result = fit_woe_stage(feats)
     base = stage_path(spark, "woe_stage")
     write_table(result.matrix(feats), f"{base}/woe_matrix")
-    return write_table(result.iv_table, f"{base}/iv_table")
+    return write_table(result.iv_table, f"{base}/iv_table").orderBy(F.desc("iv"), "feature")
 
 
 class WoeStage:

@@ -147,7 +147,23 @@ def test_roc_curve_matches_brute_force(spark, monkeypatch):
         assert a[0] == b[0] and a[1] == b[1] and a[2] == pytest.approx(b[2]) and a[3] == pytest.approx(b[3])
 
 
-def brute_partition(goods, bads, G, B, ascending):
+def shape_ok(rates, shape):
+    steps = [1 if b > a else -1 if b < a else 0 for a, b in zip(rates, rates[1:])]
+    if 0 in steps:
+        return False
+    if shape == "ascending":
+        return all(s == 1 for s in steps)
+    if shape == "descending":
+        return all(s == -1 for s in steps)
+    first = 1 if shape == "peak" else -1
+    k = 0
+    while k < len(steps) and steps[k] == first:
+        k += 1
+    return 0 < k < len(steps) and all(s == -first for s in steps[k:])
+
+
+def brute_partition(goods, bads, G, B, ascending=None, shape=None):
+    shape = shape or ("ascending" if ascending else "descending")
     m = len(goods)
     best = None
     for mask in range(1 << (m - 1)):
@@ -158,7 +174,9 @@ def brute_partition(goods, bads, G, B, ascending):
         if any(g == 0 or b == 0 for g, b in runs):
             continue
         rates = [b / (g + b) for g, b in runs]
-        if any((r1 >= r2) if ascending else (r1 <= r2) for r1, r2 in zip(rates, rates[1:])):
+        if len(runs) > 1 and not shape_ok(rates, shape):
+            continue
+        if len(runs) == 1 and shape in ("peak", "valley"):
             continue
         iv = sum((g / G - b / B) * math.log((g / G) / (b / B)) for g, b in runs)
         key = (iv, -len(runs), [-c for c in cuts])
@@ -254,3 +272,20 @@ def test_logistic_fit_matches_newton(spark):
     w = newton_logistic(x, y)
     assert np.allclose(fit.coefficients, w[:3], atol=1e-5)
     assert fit.intercept == pytest.approx(w[3], abs=1e-5)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_peak_and_valley_partitions_equal_brute_force(seed):
+    from riskframe.operators.optimal_binning import best_shaped_partition
+    rng = random.Random(100 + seed)
+    m = rng.randint(3, 9)
+    goods = [rng.randint(1, 40) for _ in range(m)]
+    bads = [rng.randint(1, 15) for _ in range(m)]
+    G, B = float(sum(goods)), float(sum(bads))
+    for shape in ("peak", "valley"):
+        got = best_shaped_partition(goods, bads, G, B, shape)
+        exp = brute_partition(goods, bads, G, B, shape=shape)
+        if exp is None:
+            assert got is None
+            continue
+        assert got[0] == pytest.approx(exp[0][0], abs=1e-12)
