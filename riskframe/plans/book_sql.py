@@ -242,7 +242,7 @@ SELECT home_ownership, count(*) AS count, CAST(sum(bad_loan) AS BIGINT) AS defau
 FROM scored WHERE home_ownership IS NOT NULL GROUP BY home_ownership ORDER BY count DESC""")
 
 TIER_OUTCOME_COUNTS_SQL = with_book(_SB, """
-SELECT risk_tier, count_if(bad_loan = 0) AS paid, count_if(bad_loan = 1) AS charged_off
+SELECT risk_tier, CAST(count_if(bad_loan = 0) AS BIGINT) AS paid, CAST(count_if(bad_loan = 1) AS BIGINT) AS charged_off
 FROM scored GROUP BY risk_tier""")
 
 DEFAULT_BY_SCORE_BAND_SQL = with_book(_SB, """
@@ -284,7 +284,7 @@ FROM range(500, 841, 20) AS c(cutoff), scored s
 GROUP BY c.cutoff ORDER BY c.cutoff""")
 
 APPROVAL_RATE_SQL = with_book(_SB, """
-SELECT count_if(credit_score >= 660) AS approved, count(*) AS loans,
+SELECT CAST(count_if(credit_score >= 660) AS BIGINT) AS approved, count(*) AS loans,
        100.0 * count_if(credit_score >= 660) / nullif(count(*), 0) AS approval_rate_pct
 FROM scored""")
 
@@ -370,7 +370,8 @@ GROUP BY p.slice_id, p.slice_name ORDER BY p.slice_id""")
 
 CAP_VALUES_SQL = with_book(CLEANED_BOOK_CTE, """
 SELECT 'dti' AS feature, quantile_cont(dti, 0.99) AS cap,
-       count_if(dti > (SELECT quantile_cont(dti, 0.99) FROM cleaned)) AS capped_rows, count(dti) AS non_null
+       CAST(count_if(dti > (SELECT quantile_cont(dti, 0.99) FROM cleaned)) AS BIGINT) AS capped_rows,
+       count(dti) AS non_null
 FROM cleaned""")
 
 RATE_BY_CATEGORY_SQL = with_book(CLEANED_BOOK_CTE, """

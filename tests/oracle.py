@@ -46,11 +46,22 @@ def rows_of(df: pd.DataFrame, digits: int) -> list[tuple]:
     return out
 
 
+DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                 "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz", "SMALLINT": "smallint"}
+
+
 def compare(spark_df, sql: str, data_dir: str, digits: int = 9, ordered: bool = False) -> list[str]:
-    """Differences between a Spark DataFrame and a DuckDB query (empty when equal)."""
-    expected = duck(data_dir).execute(sql).df()
+    """Differences between a Spark DataFrame and a DuckDB query (empty when equal):
+    column names, column types, row count and values (floats to ``digits``
+    significant digits; rows sorted unless ``ordered``)."""
+    rel = duck(data_dir).sql(sql)
+    duck_types = [DUCK_TO_SPARK.get(str(t), str(t)) for t in rel.types]
+    expected = rel.df()
     got = spark_df.toPandas()
     problems = []
+    spark_types = [t for _, t in spark_df.dtypes]
+    if spark_types != duck_types:
+        problems.append(f"types differ: {spark_types} vs {duck_types}")
     if list(got.columns) != list(expected.columns):
         problems.append(f"columns differ: {list(got.columns)} vs {list(expected.columns)}")
         return problems
