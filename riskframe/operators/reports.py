@@ -354,6 +354,20 @@ def _member_sql(values, column: str) -> str:
     return f"coalesce({in_list(column, list(values))}, FALSE)"
 
 
+def slice_condition_sql(risk_tiers=None, grades=None, home_ownership=None, terms=None) -> str:
+    """SQL condition of one report slice; a null list allows every value, an
+    empty list none, and values match exactly."""
+    term_values = None if terms is None else [float(t) for t in terms if t is not None]
+    return " AND ".join([_member_sql(risk_tiers, ident(TIER)), _member_sql(grades, "`grade`"),
+                         _member_sql(home_ownership, "`home_ownership`"),
+                         _member_sql(term_values, "CAST(`term` AS DOUBLE)")])
+
+
+def slice_portfolio(scored: DataFrame, risk_tiers=None, grades=None, home_ownership=None, terms=None) -> DataFrame:
+    """The scored rows inside one slice, for any report to run on."""
+    return scored.where(F.expr(slice_condition_sql(risk_tiers, grades, home_ownership, terms)))
+
+
 def slice_measures(scored: DataFrame, slices: DataFrame, max_slices: int = 1_000) -> DataFrame:
     """Portfolio measures under every saved slice.
 
@@ -372,10 +386,7 @@ def slice_measures(scored: DataFrame, slices: DataFrame, max_slices: int = 1_000
         return spark.createDataFrame([], out_schema)
     aggs = []
     for i, r in enumerate(rows):
-        terms = None if r["terms"] is None else [float(t) for t in r["terms"] if t is not None]
-        cond = " AND ".join([_member_sql(r["risk_tiers"], ident(TIER)), _member_sql(r["grades"], "`grade`"),
-                             _member_sql(r["home_ownership"], "`home_ownership`"),
-                             _member_sql(terms, "CAST(`term` AS DOUBLE)")])
+        cond = slice_condition_sql(r["risk_tiers"], r["grades"], r["home_ownership"], r["terms"])
         aggs += [f"count_if({cond}) AS n{i}", f"count_if(({cond}) AND `bad_loan` = 1) AS d{i}",
                  f"count_if(({cond}) AND `credit_score` >= {APPROVAL_CUTOFF}) AS a{i}",
                  f"avg(CASE WHEN {cond} THEN `credit_score` END) AS s{i}",

@@ -20,7 +20,7 @@ from riskframe.plans import binning_jobs, scoring_jobs
 from riskframe.plans.book import loan_book
 from riskframe.session import shared_dir, stage_path
 from riskframe.sources.loans import read_table
-from riskframe.sources.sinks import write_table
+from riskframe.sources.sinks import write_csv, write_table
 
 # Typed layout of the applications table: column, type, max text length.
 APPLICATION_COLUMNS = [
@@ -139,7 +139,8 @@ def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the eight dashboard tables from one persisted scored book; return a manifest."""
+    """Write the eight dashboard tables from one persisted scored book, each as a
+    Parquet table plus a CSV copy; return a manifest of tables and row counts."""
     scored = scoring_jobs.score_book_frozen(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         base = stage_path(spark, "dashboard")
@@ -158,7 +159,10 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
             pass
         manifest = []
         for name, df in tables.items():
-            written = write_table(df.coalesce(1) if name != "scored_sample" else df, f"{base}/{name}")
+            small = name != "scored_sample"
+            written = write_table(df.coalesce(1) if small else df, f"{base}/{name}")
+            # A CSV copy for dashboard tools that import text files.
+            write_csv(written, f"{base}/csv/{name}", single_file=small)
             manifest.append((name, written.count()))
     finally:
         scored.unpersist()

@@ -129,3 +129,28 @@ def with_null_tokens(df: DataFrame) -> DataFrame:
 def read_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw loan records with missing-value tokens already turned into nulls."""
     return with_null_tokens(read_table(spark, data_dir, "loan_book"))
+
+
+def read_loan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAN_BOOK_SCHEMA) -> DataFrame:
+    """Read a headered loan export in CSV into the loan-book schema.
+
+    Every field is read as text (quoted fields may hold commas, newlines and
+    doubled quotes), the missing-value tokens become null, and each column is
+    then converted by name with ``try_cast``, so a junk value becomes null
+    instead of failing the scan. Columns the file lacks come out as null;
+    a missing file fails the job.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("inferSchema", False).csv(path))
+    present = set(raw.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name not in present:
+            cols.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS {ident(f.name)}")
+            continue
+        text = null_token_sql(ident(f.name))
+        if isinstance(f.dataType, T.StringType):
+            cols.append(f"{text} AS {ident(f.name)}")
+        else:
+            cols.append(f"try_cast({text} AS {f.dataType.simpleString()}) AS {ident(f.name)}")
+    return raw.selectExpr(*cols)

@@ -29,7 +29,12 @@ def write_stage(df: DataFrame, name: str, spark: SparkSession | None = None) ->
     return write_table(df, path), path
 
 
-def write_small_report(df: DataFrame, path: str) -> DataFrame:
-    """Write a small pre-aggregated report as one headered CSV file."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return df
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write ``df`` as headered CSV at ``path`` (overwriting), for tools that
+    import text files. ``single_file`` is for small reports only."""
+    out = df.coalesce(1) if single_file else df
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path

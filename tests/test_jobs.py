@@ -203,3 +203,24 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tiny_dir, tmp_path):
     got = spark.read.parquet(f"{out}/scored").select("file_name", "line_no").collect()
     expected = feed_jobs.parse_loan_feed(spark, tiny_dir).select("file_name", "line_no").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_csv_export_round_trip(spark, data_dir, tmp_path):
+    from riskframe.sources.loans import read_loan_book, read_loan_csv
+    from riskframe.sources.sinks import write_csv
+    book = spark.read.parquet(f"{data_dir}/loan_book.parquet")
+    path = write_csv(book, str(tmp_path / "loans_csv"))
+    back = read_loan_csv(spark, path)
+    expected = read_loan_book(spark, data_dir)
+    assert back.schema == expected.schema
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_slice_portfolio_filters_exactly(spark, tiny_dir):
+    from riskframe.operators.reports import slice_portfolio
+    scored = scoring_jobs.score_book_frozen(spark, tiny_dir)
+    picked = slice_portfolio(scored, risk_tiers=["Prime"], grades=["A", "B"], terms=[36])
+    pdf = scored.toPandas()
+    exp = pdf[(pdf.risk_tier == "Prime") & pdf.grade.isin(["A", "B"]) & (pdf.term == 36.0)]
+    assert picked.count() == len(exp)
+    assert slice_portfolio(scored, grades=[]).count() == 0
