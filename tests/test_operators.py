@@ -289,3 +289,17 @@ def test_peak_and_valley_partitions_equal_brute_force(seed):
             assert got is None
             continue
         assert got[0] == pytest.approx(exp[0][0], abs=1e-12)
+
+
+def test_saved_scorecard_scores_like_the_book(spark, tiny_dir, tmp_path):
+    from riskframe.operators.scorecard import Scorecard, fit_scorecard
+    from riskframe.plans.book import loan_book
+    book = loan_book(spark, tiny_dir)
+    card = fit_scorecard(book.raw(), book.model())
+    card.save(spark, str(tmp_path / "card"))
+    loaded = Scorecard.load(spark, str(tmp_path / "card"))
+    assert loaded == card
+    cols = ["loan_id", "predicted_proba", "credit_score", "risk_tier"]
+    got = sorted(map(tuple, loaded.transform(book.raw()).select(*cols).collect()))
+    exp = sorted(map(tuple, book.scored().select(*cols).collect()))
+    assert got == exp
