@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators import metrics, reports
+from riskframe.operators import metrics, profiling, reports
 from riskframe.operators.model import fit_logistic as fit_logistic_model
 from riskframe.operators.sampling import StratifiedSplit
 from riskframe.operators.scoring import LinearModel, fit_scale, with_probability, with_scores
@@ -99,6 +99,17 @@ def build_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, stage_path(spark, "build_scorecard"))
 
 
+def raw_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of the points-to-double-odds score before it is scaled to the
+    300-900 range: count, mean, population deviation, min, exact quartiles
+    and max over every scored loan. The scale's end points are the min and
+    max here, so this is the check that the scaling has a sane range."""
+    feats = loan_book(spark, data_dir).features()
+    scored, _, _, _ = scorecard(feats)
+    raw = write_table(scored.select("loan_id", "raw_score"), stage_path(spark, "raw_score_summary"))
+    return profiling.describe(raw, ["raw_score"], population=True).drop("column_name")
+
+
 def train_and_score_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records to cleaned loans, features, WoE, trained scores and metrics.
 

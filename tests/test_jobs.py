@@ -130,6 +130,20 @@ def test_fit_logistic_against_newton(spark, tiny_dir):
     assert got["intercept"] == pytest.approx(w[-1], rel=1e-3, abs=1e-4)
 
 
+def test_raw_score_summary_matches_numpy(spark, data_dir):
+    got = model_jobs.raw_score_summary(spark, data_dir).collect()
+    assert len(got) == 1
+    got = got[0]
+    scored, _, _, _ = model_jobs.scorecard(loan_book(spark, data_dir).features())
+    raw = np.array([r.raw_score for r in scored.select("raw_score").collect() if r.raw_score is not None])
+    assert got["count"] == len(raw)
+    assert got["mean"] == pytest.approx(raw.mean(), rel=1e-9)
+    assert got["std"] == pytest.approx(raw.std(ddof=0), rel=1e-9, abs=1e-12)
+    assert got["min"] == pytest.approx(raw.min()) and got["max"] == pytest.approx(raw.max())
+    for col, q in (("p25", 25), ("p50", 50), ("p75", 75)):
+        assert got[col] == pytest.approx(np.percentile(raw, q), rel=1e-9)
+
+
 def test_scored_sample_and_dashboard(spark, tiny_dir):
     book = scoring_jobs.score_book_frozen(spark, tiny_dir)
     sample = scoring_jobs.scored_sample(spark, tiny_dir)
