@@ -110,6 +110,31 @@ def raw_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(raw, ["raw_score"], population=True).drop("column_name")
 
 
+def _ranking(scored: DataFrame) -> tuple[float | None, float | None]:
+    """Grid KS and exact AUC of ``predicted_proba`` against the label."""
+    ks = metrics.ks_curve(scored).agg(F.max("gap")).collect()[0][0]
+    auc = metrics.roc_auc(scored).collect()[0]["auc"]
+    return ks, auc
+
+
+def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid KS, AUC and Gini of the trained scorecard on the held-out test side
+    of the stratified split, next to the same figures over all loans.
+
+    The model only sees the train side, so the test row is the honest measure
+    of how it ranks loans it was not fitted on."""
+    feats = loan_book(spark, data_dir).features()
+    scored, stage, fit, split = scorecard(feats)
+    full = with_probability(stage.model.transform(feats, keep=feats.columns), fit.linear_model())
+    test = split.assign(full, ["predicted_proba", LABEL]).where(F.col("split") == "test")
+    test = write_table(test, stage_path(spark, "holdout_metrics"))
+    rows = []
+    for side, df in (("test", test), ("all", scored)):
+        ks, auc = _ranking(df)
+        rows.append((side, df.count(), ks, auc, None if auc is None else 2 * auc - 1))
+    return spark.createDataFrame(rows, "side string, loans bigint, ks double, auc double, gini double")
+
+
 def train_and_score_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records to cleaned loans, features, WoE, trained scores and metrics.
 
