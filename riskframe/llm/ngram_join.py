@@ -3,8 +3,8 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join works on distinct sets, so exact copies cost one row each:
 
-1. Every set emits signatures that any sufficiently similar set shares
-   (``set_signatures``); sets that share none with another set are finished.
+1. Every set emits signatures of which any sufficiently similar set shares a known
+   number (``set_signatures``); sets that share fewer are finished.
 2. Sets that meet form families: each shared signature belongs to the family of
    the set with the most shared signatures among those that carry it.
 3. A family is stored as groups of some hundred sets. A set is held against a
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.set_signatures import signatures
+from riskframe.llm.set_signatures import LEAST_PERCENT, signatures
 from riskframe.llm.shingles import TokenSets, mix, shingle_sets, text_chunks
 from riskframe.sources.sinks import write_stage
 
@@ -59,7 +59,7 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _signature_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(signature, set_id); a task emits the rows of equal sets once."""
+    """(signature, set_id, needed); a task emits the rows of equal sets once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -70,47 +70,53 @@ def _signature_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     if value not in seen:
                         seen.add(value)
                         new[row] = True
-                owner, found = signatures(sets, percent)
-                found, owner = found[new[owner]], owner[new[owner]]
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(ids[owner])], ["signature", "set_id"])
-    return docs.select("text").mapInArrow(run, "signature long, set_id long")
+                owner, found, needed = signatures(sets, percent)
+                kept = new[owner]
+                yield pa.record_batch([pa.array(found[kept].view(np.int64)), pa.array(ids[owner[kept]]),
+                                       pa.array(needed[kept], pa.int32())], ["signature", "set_id", "needed"])
+    return docs.select("text").mapInArrow(run, "signature long, set_id long, needed int")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by signature and set, those whose signature has another set; repeats are dropped."""
-    last_signature, last_set, last_met = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    waiting, waiting_met = None, False
     for batch in batches:
-        signature = np.concatenate([last_signature, batch.column(0).to_numpy()])
-        owner = np.concatenate([last_set, batch.column(1).to_numpy()])
-        if not len(signature):
+        if not len(batch):
             continue
-        same = signature[1:] == signature[:-1]
-        new = np.append(True, ~(same & (owner[1:] == owner[:-1])))
-        signature, owner = signature[new], owner[new]
-        same = signature[1:] == signature[:-1]
-        met = np.append(last_met, same) | np.append(same, False)
-        last_signature, last_set, last_met = signature[-1:], owner[-1:], bool(met[-1])
-        yield pa.record_batch([pa.array(signature[:-1][met[:-1]]), pa.array(owner[:-1][met[:-1]])],
-                              ["signature", "set_id"])
-    if last_met:
-        yield pa.record_batch([pa.array(last_signature), pa.array(last_set)], ["signature", "set_id"])
+        columns = [column.to_numpy() for column in batch.columns]
+        if waiting is not None:
+            columns = [np.concatenate(pair) for pair in zip(waiting, columns)]
+        signature, owner = columns[:2]
+        new = np.append(True, (signature[1:] != signature[:-1]) | (owner[1:] != owner[:-1]))
+        columns = [column[new] for column in columns]
+        same = columns[0][1:] == columns[0][:-1]
+        met = np.append(waiting_met, same) | np.append(same, False)
+        waiting, waiting_met = [column[-1:] for column in columns], bool(met[-1])
+        yield pa.record_batch([pa.array(column[:-1][met[:-1]]) for column in columns], SHARED)
+    if waiting_met:
+        yield pa.record_batch([pa.array(column) for column in waiting], SHARED)
+
+
+SHARED = ["signature", "set_id", "needed"]
 
 
 def _families(shared: DataFrame) -> DataFrame:
     """(family, set_id, groups): sets that share a signature are in one family at least."""
-    popular = shared.groupBy("set_id").agg(F.count("*").alias("met"))
-    ranked = shared.join(popular, "set_id")
+    popular = shared.groupBy("set_id", "needed").agg(F.count("*").alias("met")).where("met >= needed")
+    ranked, _ = write_stage(shared.join(popular, ["set_id", "needed"]).select("signature", "set_id", "met"),
+                            "ranked_signatures")
     heads = ranked.groupBy("signature").agg(F.max(F.struct("met", "set_id")).alias("head"))
-    pairs = (shared.join(heads, "signature").select(F.col("head.set_id").alias("family"), "set_id").distinct())
-    sizes = pairs.groupBy("family").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("groups"))
+    pairs = (ranked.join(heads, "signature").select(F.col("head.set_id").alias("family"), "set_id").distinct())
+    sizes = pairs.groupBy("family").agg(F.count("*").alias("sets")).where("sets > 1").select(
+        "family", F.ceil(F.col("sets") / GROUP_SETS).cast("int").alias("groups"))
     return pairs.join(sizes, "family")
 
 
 def _tokens_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(set_id, tokens) of the documents in wanted (doc_id, set_id).
+    """(doc_id, tokens) of the documents in wanted (doc_id), and of few others.
 
-    A bitmap of fixed size, sent to all tasks, keeps other texts from being read
-    into shingles; the join behind it removes those that the bitmap lets through.
+    A bitmap of fixed size, sent to all tasks, keeps most other texts from being
+    read into shingles; a join with wanted removes those that it lets through.
     """
     bit = F.pmod("doc_id", F.lit(FILTER_BITS)) + 1
     pieces = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
@@ -133,8 +139,7 @@ def _tokens_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                                            [None, pa.py_buffer((sets.offsets * 8).astype(np.int64).tobytes()),
                                             pa.py_buffer(sets.tokens.tobytes())]).cast(pa.binary())],
                                       ["doc_id", "tokens"])
-    found = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens binary")
-    return found.join(wanted, "doc_id").select("set_id", "tokens")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens binary")
 
 
 def overlaps(queries: TokenSets, group: TokenSets, percent: int, same: bool) -> np.ndarray:
@@ -209,7 +214,7 @@ def _family_links(families: DataFrame, tokens: DataFrame, percent: int) -> DataF
     other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     rows = (families.withColumn("own", one).withColumn("other", other)
             .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                    "own", "set_id").join(tokens, "set_id"))
+                    "own", "set_id", "doc_id").join(tokens, "doc_id"))
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         first, second = key[1].as_py(), key[2].as_py()
@@ -234,16 +239,17 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     text, or one of white space alone, has no shingle and forms a class of its
     own. component_id is the smallest doc_id of the class. doc_ids must not be
     null; a repeated doc_id gives a row for each of its rows. Sets are told apart
-    by 64-bit hashes.
+    by 64-bit hashes. The similarity must be at least 75 per cent.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"similarity of {percent} per cent; it must be from {LEAST_PERCENT} to 100")
     members, _ = write_stage(document_sets(docs, words), "document_sets")
     rows = _signature_rows(docs, words, percent)
     shared, _ = write_stage(rows.repartition("signature").sortWithinPartitions("signature", "set_id").mapInArrow(
-        _shared, "signature long, set_id long"), "shared_signatures")
-    families, _ = write_stage(_families(shared), "families")
+        _shared, "signature long, set_id long, needed int"), "shared_signatures")
     by_set = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted, _ = write_stage(by_set.join(families.select("set_id").distinct(), "set_id"), "wanted_sets")
-    links = _family_links(families, _tokens_of(docs, wanted, words), percent)
+    families, _ = write_stage(_families(shared).join(by_set, "set_id"), "families")
+    links = _family_links(families, _tokens_of(docs, families.select("doc_id"), words), percent)
     roots = connected_components(links)
     classes = by_set.join(roots, by_set.set_id == roots.node, "left").select(
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))

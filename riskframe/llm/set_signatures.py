@@ -23,6 +23,8 @@ import numpy as np
 from riskframe.llm.shingles import TokenSets, mix
 
 SMALL = 40
+#: Below this similarity, sets of three tokens could match others by two.
+LEAST_PERCENT = 75
 
 
 class Scheme(NamedTuple):
@@ -50,7 +52,7 @@ def scheme(number: int, percent: int) -> Scheme:
 
 
 def _part_signatures(sets: TokenSets, chosen: np.ndarray, number: int, percent: int):
-    """(text, signature) of the parts of the chosen texts, and the texts with too many empty parts."""
+    """(text, signature, needed) of the parts of the chosen texts, and the texts with too many empty parts."""
     plan = scheme(number, percent)
     sizes = np.diff(sets.offsets)[chosen]
     owner = np.repeat(np.arange(len(chosen)), sizes)
@@ -63,35 +65,42 @@ def _part_signatures(sets: TokenSets, chosen: np.ndarray, number: int, percent:
     cell = cell[starts]
     salt = ((cell % plan.parts) * 4096 + number + 1).astype(np.uint64)
     text = cell // plan.parts
-    sparse = plan.parts - np.bincount(text, minlength=len(chosen)) >= plan.spare
-    return chosen[text], mix(content + mix(salt)), chosen[sparse]
+    needed = plan.spare - plan.parts + np.bincount(text, minlength=len(chosen))
+    return chosen[text], mix(content + mix(salt)), np.maximum(needed, 1)[text], chosen[needed < 1]
 
 
 def _prefix_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of all combinations of k tokens of the prefix that similar sets share k tokens of."""
     size = len(tokens)
-    k = 3 if size <= 2 * SMALL else 2
-    prefix = size - -(-size * percent // 100) + k
-    rows = np.array(list(combinations(range(prefix), k)))
-    out = np.zeros(len(rows), dtype=np.uint64)
-    for column in range(k):
-        out = out * np.uint64(0xD6E8FEB86659FD93) + tokens[rows[:, column]]
-    return mix(out)
-
-
-def signatures(sets: TokenSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Parallel arrays (text, signature); sets that only an equal set can match have none."""
+    found = []
+    for k, emitted in ((3, size * percent <= 200 * SMALL), (2, size > 2 * SMALL)):
+        if emitted:
+            rows = np.array(list(combinations(range(size + k - -(-size * percent // 100)), k)))
+            out = np.full(len(rows), k, dtype=np.uint64)
+            for column in range(k):
+                out = out * np.uint64(0xD6E8FEB86659FD93) + tokens[rows[:, column]]
+            found.append(mix(out))
+    return np.concatenate(found)
+
+
+def signatures(sets: TokenSets, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parallel arrays (text, signature, needed); sets that only an equal set can match have none.
+
+    A similar set shares at least ``needed`` of the text's signatures that have this
+    value of needed, so a text that shares fewer with all others is in no pair.
+    """
     sizes = np.diff(sets.offsets)
-    texts, found, sparse = [], [], []
+    texts, found, needs, sparse = [], [], [], []
     number = 0
     while len(sizes) and scheme(number, percent).low <= sizes.max():
         plan = scheme(number, percent)
         smallest = -(-sizes * percent // 100)
         chosen = np.flatnonzero((sizes >= plan.low) & (smallest <= plan.high))
         if len(chosen):
-            text, signature, few = _part_signatures(sets, chosen, number, percent)
+            text, signature, needed, few = _part_signatures(sets, chosen, number, percent)
             texts.append(text)
             found.append(signature)
+            needs.append(needed)
             sparse.append(few)
         number += 1
     small = np.flatnonzero((sizes * percent <= SMALL * 100) & (-(-sizes * percent // 100) >= 3))
@@ -99,6 +108,7 @@ def signatures(sets: TokenSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         signature = _prefix_signatures(sets.tokens[sets.offsets[text]:sets.offsets[text + 1]], percent)
         texts.append(np.full(len(signature), text))
         found.append(signature)
+        needs.append(np.ones(len(signature), dtype=np.int64))
     if not texts:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    return np.concatenate(texts), np.concatenate(found)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    return np.concatenate(texts), np.concatenate(found), np.concatenate(needs)
