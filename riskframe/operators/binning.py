@@ -79,11 +79,9 @@ def order_features(names: list[str]) -> list[str]:
     return known + sorted(set(names) - set(known))
 
 
-def load_bin_specs(edges: DataFrame, present: list[str] | None = None, max_rows: int = 100_000) -> list[BinSpec]:
+def load_bin_specs(edges: DataFrame, present: list[str] | None = None) -> list[BinSpec]:
     """Read a (small) edge table into per-feature specs, keeping present features."""
-    rows = edges.dropDuplicates(["feature", "bin_index"]).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("bin edge table too large")
+    rows = edges.dropDuplicates(["feature", "bin_index"]).collect()
     by_feature: dict[str, list] = {}
     for r in rows:
         by_feature.setdefault(r["feature"], []).append((int(r["bin_index"]), r["lower"], r["upper"]))
@@ -194,7 +192,7 @@ def binning_table(df: DataFrame, specs: list[BinSpec], label: str = LABEL) -> Da
         F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
         F.sum("count").cast("long").alias("count"), F.sum("share").alias("share"),
         F.sum("goods").cast("long").alias("goods"), F.sum("bads").cast("long").alias("bads"),
-        (F.sum("bads") / F.lit(float(n_all)) if n_all else F.lit(None).cast("double")).alias("event_rate"),
+        (F.lit(b_all / n_all) if n_all else F.lit(None).cast("double")).alias("event_rate"),
         F.lit(None).cast("double").alias("woe"),
         F.coalesce(F.sum("iv"), F.lit(0.0)).alias("iv"))
     # The table has a few rows per feature: compute it once and hand out the

@@ -154,7 +154,8 @@ def roc_curve(df: DataFrame, value: str = PROBA, label: str = LABEL) -> DataFram
 
 
 def predict_label(df: DataFrame, threshold: float = 0.5, value: str = PROBA) -> DataFrame:
-    return df.withColumn("prediction", (F.col(value) > F.lit(threshold)).cast("int"))
+    """Add prediction: 1 where the probability exceeds the threshold, else 0, also without a probability."""
+    return df.withColumn("prediction", F.when(F.col(value) > F.lit(threshold), 1).otherwise(0))
 
 
 def confusion_matrix(pred: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:

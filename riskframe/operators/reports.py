@@ -332,7 +332,10 @@ def score_density(scored: DataFrame, bins: int = 50) -> DataFrame:
         lo_c = F.when(F.col(LABEL) == y, F.lit(lo)).otherwise(lo_c)
         hi_c = F.when(F.col(LABEL) == y, F.lit(hi)).otherwise(hi_c)
     width = (hi_c - lo_c) / F.lit(float(bins))
-    b = F.least(F.floor((x - lo_c) / width).cast("int") + 1, F.lit(bins))
+    near = F.floor((x - lo_c) / width).cast("int") + 1
+    # Rounding can put a score on an edge one bin off; the published edges decide.
+    edge = lambda k: lo_c + k * (hi_c - lo_c) / F.lit(float(bins))
+    b = F.least(F.when(x < edge(near - 1), near - 1).when(x >= edge(near), near + 1).otherwise(near), F.lit(bins))
     counts = (scored.where(F.col(SCORE).isNotNull() & F.col(LABEL).isin(0, 1))
               .groupBy(F.col(LABEL).cast("int").alias(LABEL), b.alias("bin")).count())
     grid = spark.createDataFrame(
@@ -368,7 +371,7 @@ def slice_portfolio(scored: DataFrame, risk_tiers=None, grades=None, home_owners
     return scored.where(F.expr(slice_condition_sql(risk_tiers, grades, home_ownership, terms)))
 
 
-def slice_measures(scored: DataFrame, slices: DataFrame, max_slices: int = 1_000) -> DataFrame:
+def slice_measures(scored: DataFrame, slices: DataFrame) -> DataFrame:
     """Portfolio measures under every saved slice.
 
     The slice table is small and fixed, so each slice becomes a literal
@@ -376,9 +379,7 @@ def slice_measures(scored: DataFrame, slices: DataFrame, max_slices: int = 1_000
     aggregates in a single scan of the scored book.
     """
     spark = scored.sparkSession
-    rows = slices.limit(max_slices + 1).collect()
-    if len(rows) > max_slices:
-        raise ValueError(f"more than {max_slices} report slices")
+    rows = slices.collect()
     rows.sort(key=lambda r: r["slice_id"])
     out_schema = ("slice_id int, slice_name string, loans bigint, default_rate double, "
                   "approval_rate double, avg_credit_score double, avg_predicted_proba double")

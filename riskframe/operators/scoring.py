@@ -46,12 +46,10 @@ class LinearModel:
         return F.expr(self.probability_sql())
 
 
-def load_linear_model(coefficients: DataFrame, model_version: str, max_rows: int = 10_000) -> LinearModel:
+def load_linear_model(coefficients: DataFrame, model_version: str) -> LinearModel:
     """Read one model's weights from the coefficient table (a small fixed table)."""
     rows = (coefficients.where(F.col("model_version") == model_version)
-            .select("feature", "coefficient").limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
-        raise ValueError(f"model {model_version} has more than {max_rows} coefficients")
+            .select("feature", "coefficient").collect())
     if not rows:
         raise ValueError(f"no coefficients for model {model_version}")
     intercept = 0.0

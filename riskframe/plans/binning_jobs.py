@@ -90,7 +90,9 @@ def optimal_merge_given_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = _features(spark, data_dir)
     specs = _given_specs(spark, data_dir, feats)
     counts = binning.binning_table(feats, specs).where(F.col("bin_index") >= 0)
-    return (optimal_binning.optimal_merge(counts).orderBy("feature", "run"))
+    # Given bins can overlap, so the totals come from the loans, as in the binning table.
+    totals = feats.selectExpr("count_if(bad_loan = 0)", "count_if(bad_loan = 1)").first()
+    return optimal_binning.optimal_merge(counts, totals=tuple(totals)).orderBy("feature", "run")
 
 
 def woe_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

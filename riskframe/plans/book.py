@@ -14,13 +14,14 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.operators.cleaning import Cleaner, filter_status, fit_cleaner
 from riskframe.operators.features import FeatureEngineer, fit_features
 from riskframe.operators.scoring import LinearModel, ScoreScale, fit_scale, load_linear_model, \
     with_probability, with_scores
 from riskframe.session import stage_path
-from riskframe.sources.loans import read_loan_book, read_table, with_null_tokens
+from riskframe.sources.loans import read_loan_book, read_table, table_path, with_null_tokens
 from riskframe.sources.sinks import write_table
 
 FROZEN_MODEL = "frozen_v1"
@@ -88,13 +89,20 @@ class LoanBook:
         return self._once(("scored", version), lambda: with_scores(self._with_raw(version), self.scale(version)))
 
 
-_BOOKS: dict[tuple[str, str], LoanBook] = {}
+_BOOKS: dict[tuple, LoanBook] = {}
 _BOOKS_LOCK = threading.Lock()
 
 
+def _file_state(spark: SparkSession, data_dir: str) -> int:
+    """Hash of the names, sizes and times of the files that the book is fitted on."""
+    paths = [table_path(data_dir, name) for name in ("loan_book", "scorecard_coefficients")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+
+
 def loan_book(spark: SparkSession, data_dir: str) -> LoanBook:
-    """The :class:`LoanBook` of ``data_dir`` for this session (fitted once)."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The :class:`LoanBook` of ``data_dir`` for this session, fitted once for each state of its files."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _file_state(spark, data_dir))
     with _BOOKS_LOCK:
         book = _BOOKS.get(key)
         if book is None:

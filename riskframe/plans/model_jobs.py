@@ -117,19 +117,28 @@ def _ranking(scored: DataFrame) -> tuple[float | None, float | None]:
     return ks, auc
 
 
+def score_held_out(feats: DataFrame) -> DataFrame:
+    """(split, bad_loan, predicted_proba) of every loan, by a scorecard fitted on the train side alone."""
+    spark = feats.sparkSession
+    sides = write_table(_split(feats).assign(feats, feats.columns), stage_path(spark, "split_book"))
+    train = sides.where("split = 'train'").drop("split")
+    stage = fit_woe_stage(train)
+    matrix = stage.matrix(train)
+    fit = fit_logistic_model(matrix, [c for c in matrix.columns if c.endswith("_woe")], LABEL)
+    scored = with_probability(stage.model.transform(sides, keep=["split", LABEL]), fit.linear_model())
+    return write_table(scored.select("split", LABEL, "predicted_proba"), stage_path(spark, "held_out_scores"))
+
+
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid KS, AUC and Gini of the trained scorecard on the held-out test side
     of the stratified split, next to the same figures over all loans.
 
-    The model only sees the train side, so the test row is the honest measure
-    of how it ranks loans it was not fitted on."""
+    Bins, feature selection and weights only see the train side, so the test row
+    measures how the scorecard ranks loans it was not fitted on."""
     feats = loan_book(spark, data_dir).features()
-    scored, stage, fit, split = scorecard(feats)
-    full = with_probability(stage.model.transform(feats, keep=feats.columns), fit.linear_model())
-    test = split.assign(full, ["predicted_proba", LABEL]).where(F.col("split") == "test")
-    test = write_table(test, stage_path(spark, "holdout_metrics"))
     rows = []
-    for side, df in (("test", test), ("all", scored)):
+    scored = score_held_out(feats)
+    for side, df in (("test", scored.where("split = 'test'")), ("all", scored)):
         ks, auc = _ranking(df)
         rows.append((side, df.count(), ks, auc, None if auc is None else 2 * auc - 1))
     return spark.createDataFrame(rows, "side string, loans bigint, ks double, auc double, gini double")

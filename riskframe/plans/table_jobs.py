@@ -8,10 +8,10 @@ reject, and ``dashboard_export`` writes the eight dashboard report tables.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,13 +75,23 @@ def load_applications_table(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = loan_book(spark, data_dir).features()
     typed, problem = conform_applications(feats)
     bad = (feats.select(problem.alias("p")).where(F.col("p").isNotNull())
-           .groupBy("p").count().limit(20).collect())
+           .groupBy("p").count().collect())
     if bad:
         detail = "; ".join(f"{r['p']}: {r['count']} rows" for r in bad)
         raise ValueError(f"loan applications do not fit the table: {detail}")
     return write_table(typed, stage_path(spark, "loan_applications"))
 
 
+def _read_if_there(read) -> DataFrame | None:
+    """The table that ``read`` opens, or None if its path doesn't exist; other errors stop the job."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def scored_results_path(spark: SparkSession) -> str:
     """The scored-results table lives in the shared folder and grows by appends."""
     return f"{shared_dir(spark)}/riskframe/scored_results"
@@ -91,27 +101,27 @@ def append_scored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one stored score per scored-book row; returns the appended rows.
 
     score_id continues after the greatest id already stored; scored_at is
-    the run's start time for every row. Loans missing from the applications
-    table stop the job before anything is written.
+    the run's time for every row. Loans missing from the written applications
+    table stop the job before anything is appended.
     """
-    scored = scoring_jobs.score_book_frozen(spark, data_dir)
-    apps = loan_book(spark, data_dir).features().select("loan_id").distinct()
-    orphans = scored.select("loan_id").distinct().join(apps, "loan_id", "left_anti").count()
+    return append_scores(scoring_jobs.score_book_frozen(spark, data_dir), load_applications_table(spark, data_dir))
+
+
+def append_scores(scored: DataFrame, applications: DataFrame) -> DataFrame:
+    """Append ``scored`` to the scored-results table, if ``applications`` has every loan in it."""
+    spark = scored.sparkSession
+    orphans = scored.join(applications, "loan_id", "left_anti").count()
     if orphans:
-        raise ValueError(f"{orphans} scored loans are missing from the applications table")
+        raise ValueError(f"{orphans} scored rows have no loan in the applications table")
     table = scored_results_path(spark)
-    try:
-        existing = spark.read.parquet(table)
-        start = existing.agg(F.max("score_id")).collect()[0][0]
-    except Exception:  # the table does not exist yet
-        start = None
+    stored = _read_if_there(lambda: spark.read.parquet(table))
+    start = stored.agg(F.max("score_id")).collect()[0][0] if stored else None
     base = 0 if start is None else int(start) + 1
-    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     rows = scored.select(
         (F.lit(base) + F.monotonically_increasing_id()).cast("long").alias("score_id"),
         F.col("loan_id").cast("long"), F.col("credit_score").cast("int"), F.col("risk_tier"),
         F.round(F.col("predicted_proba").cast("double"), 6).cast("decimal(8,6)").alias("predicted_proba"),
-        F.lit(run_at).cast("timestamp").alias("scored_at"))
+        F.date_trunc("second", F.current_timestamp()).alias("scored_at"))
     run_path = f"{table}/run={uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").parquet(run_path)
     return spark.read.parquet(run_path)
@@ -153,10 +163,8 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
             "home_ownership_analysis": reports.home_ownership_analysis(scored),
             "scored_sample": scoring_jobs.scored_sample_of(scored),
         }
-        try:
+        if _read_if_there(lambda: read_table(spark, data_dir, "bin_edges")) is not None:
             tables["iv_importance"] = binning_jobs.iv_importance(spark, data_dir)
-        except Exception:  # no binning input available: the IV table is skipped
-            pass
         manifest = []
         for name, df in tables.items():
             small = name != "scored_sample"

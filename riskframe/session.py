@@ -41,20 +41,15 @@ def build_session(master: str | None = None, app_name: str = "riskframe",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stage tables and lineage cuts.
 
-    This is ``spark.checkpoint.dir`` when set. Otherwise the session's
-    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on
-    shared storage, is used; a machine-local temporary folder never is.
+    This is ``spark.checkpoint.dir``, which must name a folder that every
+    executor can reach; without it, jobs that write stage tables fail.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if path:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not warehouse:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return f"{warehouse.rstrip('/')}/_riskframe_stages"
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def stage_path(spark: SparkSession, name: str) -> str:

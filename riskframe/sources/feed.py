@@ -24,8 +24,8 @@ FEED_HEADER = ",".join(FEED_FIELDS)
 DECIMAL_FIELDS = ["loan_amnt", "installment", "annual_inc", "dti"]
 INT_FIELDS = ["fico_range_low", "fico_range_high"]
 
-# A comma outside double quotes: followed by an even number of quotes.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Commas outside double quotes (after an even number of quotes) become this character, which text files don't hold.
+_SEPARATOR = "\x01"
 _DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 _INTEGER = r"^\s*[+-]?\d+\s*$"
 _TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -36,10 +36,17 @@ ACCEPTED_COLUMNS = ["file_name", "line_no", "loan_id", "loan_amnt", "term", "int
                     "fico_range_high", "received_at"]
 
 
+def _separated(line: Column) -> Column:
+    """The line with its field separators marked, in time proportional to its length."""
+    parts = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit(_SEPARATOR))).otherwise(part))
+    return F.array_join(parts, '"')
+
+
 def _field(i: int) -> Column:
     raw = F.get(F.col("__fields"), i)
     quoted = raw.rlike('(?s)^".*"$') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(F.substring(raw, 2, 1_000_000_000), '"$', "")
+    inner = F.regexp_replace(F.substr(raw, F.lit(2)), '"$', "")
     inner = F.regexp_replace(inner, '""', '"')
     val = F.when(quoted, inner).otherwise(raw)
     return F.when(val.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(val)
@@ -53,7 +60,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     parse as its type.
     """
     body = lines.where((F.col("line_no") != 1) & (F.trim(F.col("line")) != ""))
-    split = body.withColumn("__fields", F.split(F.col("line"), _SPLIT, -1))
+    split = body.withColumn("__fields", F.split(_separated(F.col("line")), _SEPARATOR, -1))
     texts = split.select("file_name", "line_no", "line", F.size("__fields").alias("__n"),
                          *[_field(i).alias(f"__{name}") for i, name in enumerate(FEED_FIELDS)])
     typed = {
