@@ -421,7 +421,7 @@ SELECT feature, CAST(bin_index AS INTEGER) AS bin_index, lower, upper, count, sh
 FROM rows
 UNION ALL
 SELECT feature, -1, NULL, NULL, CAST(sum(count) AS BIGINT), sum(share), CAST(sum(goods) AS BIGINT),
-       CAST(sum(bads) AS BIGINT), sum(bads) / (SELECT n FROM n), NULL, coalesce(sum(iv), 0.0)
+       CAST(sum(bads) AS BIGINT), (SELECT count_if(bad_loan = 1) FROM features) / (SELECT n FROM n), NULL, coalesce(sum(iv), 0.0)
 FROM rows GROUP BY feature""")
 
 INFORMATION_VALUE_SQL = with_book(BINNING_ROWS_CTE, """

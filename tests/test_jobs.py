@@ -144,13 +144,16 @@ def test_raw_score_summary_matches_numpy(spark, data_dir):
         assert got[col] == pytest.approx(np.percentile(raw, q), rel=1e-9)
 
 
-def test_holdout_metrics_use_test_side(spark, tiny_dir):
+def test_holdout_metrics_use_test_side(spark, tiny_dir, monkeypatch):
+    seen = []
+    fit = model_jobs.fit_woe_stage
+    monkeypatch.setattr(model_jobs, "fit_woe_stage", lambda rows: seen.append(rows.count()) or fit(rows))
     got = {r.side: r for r in model_jobs.holdout_metrics(spark, tiny_dir).collect()}
     bal = {r.split: r for r in model_jobs.split_balance(spark, tiny_dir).collect()}
     assert got["test"].loans == bal["test"].rows
     assert got["all"].loans == bal["test"].rows + bal["train"].rows
-    book = model_jobs.train_and_score_book(spark, tiny_dir).collect()[0]
-    assert got["all"].ks == pytest.approx(book.ks) and got["all"].auc == pytest.approx(book.auc)
+    # Bins and feature selection are fitted on the train side alone.
+    assert seen == [bal["train"].rows]
     for r in got.values():
         assert 0.0 <= r.auc <= 1.0 and r.gini == pytest.approx(2 * r.auc - 1)
 
