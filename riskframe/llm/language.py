@@ -126,8 +126,10 @@ def fit_language_model(labelled: DataFrame, sample: int = 2400, lost: float = 0.
     languages = sorted(sizes)
     order = np.random.default_rng(3).permutation(len(table))
     labels = np.array([languages.index(name) for name in table.column("lang").to_pylist()], dtype=np.int64)[order]
-    pairs = list(zip(table.column("bucket").to_pylist(), table.column("share").to_pylist()))
-    counts = [(np.array(pairs[k][0], dtype=np.int64), np.array(pairs[k][1])) for k in order.tolist()]
+    lists = table.column("bucket").combine_chunks()
+    bounds, buckets = lists.offsets.to_numpy(), lists.values.to_numpy()
+    shares = table.column("share").combine_chunks().values.to_numpy()
+    counts = [(buckets[bounds[k]:bounds[k + 1]], shares[bounds[k]:bounds[k + 1]]) for k in order.tolist()]
     kept = len(counts) - len(counts) // 4
     scores, bias = _train(counts[:kept], labels[:kept], len(languages), width, epochs, 0.5)
     test = np.array([share @ scores[bucket] for bucket, share in counts[kept:]]).reshape(-1, len(languages)) + bias
