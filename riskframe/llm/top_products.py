@@ -5,6 +5,9 @@ best vector so far divided by both lengths is the cosine a better vector needs.
 A bucket where that exceeds 1 is skipped. Elsewhere a low needed cosine prunes by
 length, and a high one by coordinates: a vector that close to the query must lie
 close to it in the query's largest coordinates too. What is left is verified.
+
+Buckets and blocks of queries meet in tiles of a few of each, so that a vector
+travels once for thousands of queries and every task's memory is bounded.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,37 +24,51 @@ from riskframe.sources.sinks import write_stage
 
 BUCKET_VECTORS = 4096
 QUERY_VECTORS = 1024
+#: Buckets, and blocks of queries, that meet in one task.
+TILE = 4
 #: Above this needed cosine, coordinates prune more than lengths.
 COORDINATE_COSINE = 0.3
 COORDINATES = 3
 
-_BLOCK = "block long, top double, ids array<long>, vectors binary, width int"
+_BLOCK = "tile int, top double, ids array<long>, vectors binary, width int"
+
+
+def _packed(matrix: np.ndarray) -> bytes:
+    """Whole numbers in the shortest type that holds them all."""
+    return next(small.tobytes() for small in map(matrix.astype, ("<i2", "<i4", "<f8")) if np.array_equal(small, matrix))
+
+
+def _matrix(row: dict) -> np.ndarray:
+    """The vectors of a block."""
+    size = len(row["vectors"]) // (len(row["ids"]) * row["width"])
+    kind = {2: "<i2", 4: "<i4", 8: "<f8"}[size]
+    return np.frombuffer(row["vectors"], dtype=kind).reshape(-1, row["width"]).astype(np.float64)
 
 
 def _pack(size: int):
     """Rows (vec_id, vector, norm) of a partition as blocks of at most ``size``, in the partition's order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = TaskContext.get().partitionId() // TILE
         for batch in batches:
-            widths = np.array([len(v) for v in batch.column("vector").to_pylist()])
+            widths = np.diff(batch.column("vector").offsets.to_numpy())
             for width in np.unique(widths).tolist():
                 part = batch.filter(pa.array(widths == width))
                 for first in range(0, len(part), size):
                     rows = part.slice(first, size)
-                    matrix = np.array(rows.column("vector").to_pylist(), dtype=np.float64)
+                    matrix = rows.column("vector").flatten().to_numpy().reshape(-1, width)
                     yield pa.record_batch(
-                        [pa.array([0]), pa.array([float(np.max(rows.column("norm").to_numpy()))]),
+                        [pa.array([tile], pa.int32()), pa.array([float(np.max(rows.column("norm").to_numpy()))]),
                          pa.array([rows.column("vec_id").to_pylist()], pa.list_(pa.int64())),
-                         pa.array([matrix.tobytes()], pa.binary()), pa.array([width], pa.int32())],
-                        ["block", "top", "ids", "vectors", "width"])
+                         pa.array([_packed(matrix)], pa.binary()), pa.array([width], pa.int32())],
+                        ["tile", "top", "ids", "vectors", "width"])
     return run
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
+def _blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    """Blocks of vectors in order of length, and the number of tiles they are dealt to."""
     parts = max(1, -(-vectors.count() // size))
     spread = vectors.repartitionByRange(parts, F.desc("norm"), "vec_id").sortWithinPartitions(F.desc("norm"), "vec_id")
-    packed, _ = write_stage(spread.mapInArrow(_pack(size), _BLOCK), name)
-    numbered, _ = write_stage(packed.withColumn("block", F.monotonically_increasing_id()), name)
-    return numbered
+    return write_stage(spread.mapInArrow(_pack(size), _BLOCK), name)[0], -(-parts // TILE)
 
 
 def best_of(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, k: int,
@@ -76,7 +94,8 @@ def best_of(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, n
         return ids[:0], norms[:0].astype(np.int64)
     at = np.flatnonzero(chosen)
     if norm * float(norms.max(initial=0)) < 2 ** 52:
-        scores = (vectors[at] @ query).astype(np.int64)
+        # Picking rows costs more than multiplying them, unless few are left.
+        scores = (vectors[at] @ query if 8 * len(at) < len(ids) else (vectors @ query)[at]).astype(np.int64)
     else:
         scores = vectors[at].astype(np.int64) @ query.astype(np.int64)
     best = np.lexsort((ids[at], -scores))[:k]
@@ -84,8 +103,28 @@ def best_of(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, n
     return ids[at[best]], scores[best]
 
 
-def _matrix(row: dict, side: str) -> np.ndarray:
-    return np.frombuffer(row[f"{side}vectors"], dtype=np.float64).reshape(-1, row["width"])
+def _search(table: pa.Table, k: int) -> pa.Table:
+    """The k best of a tile's buckets for each of its queries."""
+    rows = table.to_pylist()
+    buckets = [(np.array(row["ids"]), matrix, np.sqrt((matrix ** 2).sum(axis=1))) for row, matrix in (
+        (row, _matrix(row)) for row in sorted(rows, key=lambda row: -row["top"]) if row["least"] is None)]
+    owners, ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row in rows:
+        if row["least"] is None or not buckets:
+            continue
+        for own, query, least in zip(row["ids"], _matrix(row), row["least"]):
+            best, reached = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for bucket in buckets:
+                found, values = best_of(query, own, *bucket, k, least)
+                if len(found):
+                    best, reached = np.concatenate([best, found]), np.concatenate([reached, values])
+                    order = np.lexsort((best, -reached))[:k]
+                    best, reached = best[order], reached[order]
+                    least = max(least, float(reached[-1])) if len(best) == k else least
+            owners.append(np.full(len(best), own))
+            ids.append(best)
+            scores.append(reached)
+    return pa.table({"query_id": np.concatenate(owners), "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
@@ -93,53 +132,42 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
 
     Both tables have vec_id and embedding. Components become floor(scale * x), and
     scores are exact integers, which must fit 64 bits. Equal scores rank by
-    smaller vec_id, from 1. A null vector, or one with a null, NaN or infinite
-    component, takes no part; vectors of different widths don't meet. A query
-    with fewer than k other vectors gets them all.
+    smaller vec_id, from 1. A null or empty vector, one with a null, NaN or infinite
+    component, and one without vec_id take no part; vectors of different widths
+    don't meet. A query with fewer than k other vectors gets them all.
     """
     def whole(table: DataFrame) -> DataFrame:
-        good = "embedding is not null and forall(embedding, x -> x is not null and abs(double(x)) < double('Infinity'))"
+        good = ("vec_id is not null and size(embedding) > 0 and "
+                "forall(embedding, x -> x is not null and abs(double(x)) < double('Infinity'))")
         steps = F.expr(f"transform(embedding, x -> floor({scale} * double(x)))")
         return (table.where(good).select("vec_id", steps.cast("array<double>").alias("vector"))
                 .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))")))
-    buckets = _blocks(whole(vectors), BUCKET_VECTORS, "vector_buckets")
-    asked = _blocks(whole(queries), QUERY_VECTORS, "query_blocks")
-    first = {row.width: row for row in buckets.groupBy("width").agg(
-        F.max_by(F.struct("ids", "vectors", "width"), "top").alias("row")).select("row.*").collect()}
-    start = {width: (np.array(row.ids), _matrix(row.asDict(), "")) for width, row in first.items()}
+    buckets, bucket_tiles = _blocks(whole(vectors), BUCKET_VECTORS, "vector_buckets")
+    asked, query_tiles = _blocks(whole(queries), QUERY_VECTORS, "query_blocks")
+    first = [row.asDict() for row in buckets.groupBy("width").agg(
+        F.max_by(F.struct("ids", "vectors", "width"), "top").alias("row")).select("row.*").collect()]
+    start = {row["width"]: (np.array(row["ids"]), _matrix(row)) for row in first}
 
     def thresholds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A score that each query's k best reach, from the bucket of the longest vectors."""
+        """Add a score that each query's k best reach, from the bucket of the longest vectors."""
         for batch in batches:
+            found = []
             for row in batch.to_pylist():
                 least = np.full(len(row["ids"]), -np.inf)
                 if row["width"] in start:
                     ids, matrix = start[row["width"]]
                     norms = np.sqrt((matrix ** 2).sum(axis=1))
-                    for at, query in enumerate(_matrix(row, "")):
+                    for at, query in enumerate(_matrix(row)):
                         scores = best_of(query, row["ids"][at], ids, matrix, norms, k, -np.inf)[1]
                         least[at] = scores[-1] if len(scores) == k else -np.inf
-                yield pa.record_batch([[row["block"]], [float(least.min() / max(row["top"], 1e-300))], [row["ids"]],
-                                       [row["vectors"]], pa.array([row["width"]], pa.int32()), [least.tolist()]],
-                                      ["query_block", "needs", "query_ids", "query_vectors", "width", "least"])
-    bounded, _ = write_stage(asked.mapInArrow(
-        thresholds, "query_block long, needs double, query_ids array<long>, query_vectors binary, width int, "
-                    "least array<double>"), "query_thresholds")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, matrix = np.array(row["ids"]), _matrix(row, "")
-                norms = np.sqrt((matrix ** 2).sum(axis=1))
-                for own, query, least in zip(row["query_ids"], _matrix(row, "query_"), row["least"]):
-                    found, scores = best_of(query, own, ids, matrix, norms, k, least)
-                    yield pa.record_batch([pa.array(np.full(len(found), own)), pa.array(found), pa.array(scores)],
-                                          ["query_id", "vec_id", "score"])
-    # Blocks, not rows, meet here, and only where the lengths allow a score that counts.
-    pairs = bounded.join(buckets, (bounded.width == buckets.width) & (buckets.top * 1.000001 >= bounded.needs)).select(
-        "query_ids", "query_vectors", "least", "ids", "vectors", bounded.width)
-    spread = pairs.repartition(F.col("ids")[0], F.col("query_ids")[0])
-    found = spread.mapInArrow(search, "query_id long, vec_id long, score long")
+                found.append(least.tolist())
+            yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.float64()))], [*batch.schema.names, "least"])
+    bounded, _ = write_stage(asked.mapInArrow(thresholds, f"{_BLOCK}, least array<double>"), "query_thresholds")
+    met = (buckets.withColumns({"least": F.lit(None).cast("array<double>"), "other": F.explode(F.sequence(
+        F.lit(0), F.lit(query_tiles - 1)))}).unionByName(bounded.withColumnsRenamed({"tile": "other"}).withColumn(
+            "tile", F.explode(F.sequence(F.lit(0), F.lit(bucket_tiles - 1))))))
+    found = met.groupBy("tile", "other", "width").applyInArrow(
+        lambda table: _search(table, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
