@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.tables import document_number
 from riskframe.sources.sinks import write_stage
 
 #: A broadcast window takes about 50 bytes; more windows than this are joined by a shuffle.
@@ -79,10 +80,11 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     """One row per document: n_words, n_hit (words inside any hit) and item_ids (sorted text).
 
     ``docs`` has doc_id (unique) and text, ``items`` has item_id and text. A null
-    text has no words; an item without words or id is never hit; an empty table
-    of items leaves every document clean.
+    text has no words; an item without words is never hit and one without id is
+    not named; an empty table of items leaves every document clean. A row without
+    doc_id is returned under the number that ``tables.document_number`` gives it.
     """
-    hits = find_hits(docs, items, size)
+    hits = find_hits(docs.select(document_number().alias("doc_id"), "text"), items, size)
     order = Window.partitionBy("doc_id").orderBy("start", "length")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
@@ -96,18 +98,31 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), "item_ids")
 
 
+def _row_key() -> Column:
+    """Tells rows with different ids or texts apart."""
+    return F.xxhash64("doc_id", "text")
+
+
 def remove_documents(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """The documents in which no window of an item occurs, with all their columns."""
-    return docs.join(contamination(docs, items, size).where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    """The documents in which no window of an item occurs, with all their columns.
+
+    Each row is judged by its own text, also where a doc_id is null or repeated.
+    """
+    hits = find_hits(docs.select(_row_key().alias("doc_id"), "text"), items, size).where("start is not null")
+    hit = hits.select(F.col("doc_id").alias("hit_key")).distinct()
+    return docs.join(hit, _row_key() == hit.hit_key, "left_anti")
 
 
 def remove_spans(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """All documents, without the words inside hits and what separates them from the next word."""
-    hits = find_hits(docs, items, size).where("start is not null")
+    hits = find_hits(docs.select(_row_key().alias("doc_id"), "text"), items, size).where("start is not null")
     spans = hits.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     kept = F.expr(r"""array_join(filter(regexp_extract_all(text,
         '(^[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+|[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*)', 1),
         (part, i) -> not exists(spans, s -> i - lead >= s.start and i - lead < s.start + s.length)), '')""")
     lead = F.expr(r"int(text rlike '^[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]')")
-    joined = docs.join(spans, "doc_id", "left").withColumn("lead", lead)
-    return joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    whole = docs.select(_row_key().alias("doc_id"), "text", lead.alias("lead"),
+                        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document"))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept)
+    return whole.join(spans, "doc_id", "left").select(
+        *(text.alias(name) if name == "text" else F.col("document")[name].alias(name) for name in docs.columns))

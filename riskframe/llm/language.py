@@ -100,12 +100,11 @@ def fit_language_model(labelled: DataFrame, sample: int = 2400, lost: float = 0.
     whatever the texts' lengths. A quarter of it is kept from training: there the
     temperature is chosen that makes probabilities true, and the threshold below
     which a share ``lost`` of right texts falls. Rows with a null text or lang,
-    or without a letter, teach nothing.
+    or without a letter, teach nothing. Without any other row no language is
+    known: every text gets ``und``, and none with a letter is rejected.
     """
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER))
     sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect() if row.lang is not None}
-    if not sizes:
-        raise ValueError("no labelled text to learn languages from")
     share = F.lit(0.0)
     for language, count in sizes.items():
         share = F.when(F.col("lang") == language, min(1.0, sample / len(sizes) / count)).otherwise(share)
@@ -123,6 +122,8 @@ def fit_language_model(labelled: DataFrame, sample: int = 2400, lost: float = 0.
             yield pa.record_batch([batch.column("lang"), pa.array(found, pa.list_(pa.int32())),
                                    pa.array(shares, pa.list_(pa.float32()))], ["lang", "bucket", "share"])
     table = drawn.mapInArrow(count, "lang string, bucket array<int>, share array<float>").toArrow()
+    if not table.num_rows:
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 0.0)
     languages = sorted(sizes)
     order = np.random.default_rng(3).permutation(len(table))
     labels = np.array([languages.index(name) for name in table.column("lang").to_pylist()], dtype=np.int64)[order]

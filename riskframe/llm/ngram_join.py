@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.components import connected_components
 from riskframe.llm.set_signatures import LEAST_PERCENT, signatures
 from riskframe.llm.shingles import TokenSets, mix, shingle_sets, text_chunks
+from riskframe.llm.tables import document_number
 from riskframe.sources.sinks import write_stage
 
 GROUP_SETS = 256
@@ -113,7 +114,7 @@ def _families(shared: DataFrame) -> DataFrame:
 
 
 def _tokens_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(doc_id, tokens) of the documents in wanted (doc_id), and of few others.
+    """(doc_id, set_id, tokens) of the documents in wanted (doc_id), and of few others.
 
     A bitmap of fixed size, sent to all tasks, keeps most other texts from being
     read into shingles; a join with wanted removes those that it lets through.
@@ -133,13 +134,13 @@ def _tokens_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             at = np.mod(batch.column("doc_id").to_numpy(), FILTER_BITS)
             batch = batch.filter(pa.array((known.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
             for rows, sets in _sets(batch, words):
-                yield pa.record_batch([batch.column("doc_id")[rows],
+                yield pa.record_batch([batch.column("doc_id")[rows], pa.array(set_ids(sets)),
                                        pa.LargeBinaryArray.from_buffers(
                                            pa.large_binary(), len(sets.offsets) - 1,
                                            [None, pa.py_buffer((sets.offsets * 8).astype(np.int64).tobytes()),
                                             pa.py_buffer(sets.tokens.tobytes())]).cast(pa.binary())],
-                                      ["doc_id", "tokens"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens binary")
+                                      ["doc_id", "set_id", "tokens"])
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set_id long, tokens binary")
 
 
 def overlaps(queries: TokenSets, group: TokenSets, percent: int, same: bool) -> np.ndarray:
@@ -214,7 +215,7 @@ def _family_links(families: DataFrame, tokens: DataFrame, percent: int) -> DataF
     other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     rows = (families.withColumn("own", one).withColumn("other", other)
             .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                    "own", "set_id", "doc_id").join(tokens, "doc_id"))
+                    "own", "set_id", "doc_id").join(tokens, ["doc_id", "set_id"]))
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         first, second = key[1].as_py(), key[2].as_py()
@@ -237,12 +238,13 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     text; more columns are ignored). Words are split at ASCII white space, with
     A-Z in lower case. A text with fewer words is one shingle; a null or empty
     text, or one of white space alone, has no shingle and forms a class of its
-    own. component_id is the smallest doc_id of the class. doc_ids must not be
-    null; a repeated doc_id gives a row for each of its rows. Sets are told apart
-    by 64-bit hashes. The similarity must be at least 75 per cent.
+    own. component_id is the smallest doc_id of the class. A row without doc_id is
+    returned under the number that ``tables.document_number`` gives it; a repeated
+    doc_id gives a row for each of its rows. Sets are told apart by 64-bit hashes. The similarity must be at least 75 per cent.
     """
     if not LEAST_PERCENT <= percent <= 100:
         raise ValueError(f"similarity of {percent} per cent; it must be from {LEAST_PERCENT} to 100")
+    docs = docs.select(document_number().alias("doc_id"), "text")
     members, _ = write_stage(document_sets(docs, words), "document_sets")
     rows = _signature_rows(docs, words, percent)
     shared, _ = write_stage(rows.repartition("signature").sortWithinPartitions("signature", "set_id").mapInArrow(

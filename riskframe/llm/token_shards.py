@@ -89,7 +89,7 @@ def _sequences(docs: DataFrame, length: int, key: int, path: str) -> DataFrame:
                 inside[np.cumsum(sizes) - 1] = False
                 joined[inside] = np.concatenate(texts)
                 ids = np.concatenate([ids, joined])
-                owners = np.concatenate([owners, np.repeat(part.column("doc_id").to_numpy(), sizes)])
+                owners = np.concatenate([owners, np.repeat(part.column("doc_id").fill_null(-1).to_numpy(), sizes)])
                 if len(ids) >= length:
                     yield records(len(ids) // length)
         if len(ids):
@@ -102,7 +102,7 @@ def write_token_shards(docs: DataFrame, folder: str, shards: int, length: int =
     """Write ``docs`` (doc_id, text) as shard files under ``folder``; return their manifest.
 
     Every text is followed by the separator id 0; a null or empty text is the
-    separator alone. Only the last sequence of an input partition is shorter than
+    separator alone, and a null doc_id is written as -1. Only the last sequence of an input partition is shorter than
     ``length`` and padded with 0. The manifest has, in training order, shard,
     path, records, length and the position of the shard's first record. An empty
     table gives an empty manifest. The vocabulary must have at most 65,536 ids.

@@ -40,8 +40,8 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def _record_id(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
 def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
 
     The payload is the html in UTF-8, empty for null. Of equal payloads of at least
     ``revisit_bytes`` bytes, the largest page_id's is the response that the others
-    revisit. A task that runs again writes new files; only the files in the returned
+    revisit. Pages may lack a page_id; without any, equal payloads are all responses. A task that runs again writes new files; only the files in the returned
     table count. An empty table gives no archives.
     """
     whole = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
@@ -137,7 +137,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
 
     def number(name: str | None) -> int | None:
-        return int(name.rpartition(":")[2].rstrip(">")) if name else None
+        digits = (name or "").rpartition(":")[2].rstrip(">")
+        return int(digits) if digits else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
