@@ -13,7 +13,7 @@ from riskframe.llm.decontamination import remove_documents
 from riskframe.llm.language import fit_language_model, identify_languages
 from riskframe.llm.ngram_join import ngram_classes
 from riskframe.llm.packing import pack_documents
-from riskframe.llm.tables import read_table
+from riskframe.llm.tables import document_number, read_table
 from riskframe.sources.sinks import write_stage
 
 
@@ -25,9 +25,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by 80% common five-word shingles, keep the one with the smallest doc_id."""
-    first = ngram_classes(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of documents linked by 80% common five-word shingles, keep the one with the smallest doc_id.
+
+    Documents without a doc_id come last. Rows that repeat a doc_id are one document and stay together.
+    """
+    first = ngram_classes(docs, words=5, percent=80).where("doc_id = component_id").select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, document_number() == first.first_id, "left_semi")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
