@@ -2,7 +2,7 @@
 confusion matrix and classification report.
 
 KS, ROC and AUC all start from one aggregate, good and bad counts per
-distinct probability, followed by running totals over those values
+distinct probability, written once, followed by running totals over those values
 (:func:`riskframe.operators.ordering.cumulative_by_value`), so no step sorts
 the loan rows in one task.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordering import cumulative_by_value
+from riskframe.operators.ordering import RANGE, cumulative_by_value, in_ranges
 
 LABEL = "bad_loan"
 PROBA = "predicted_proba"
@@ -40,15 +40,14 @@ def _class_totals(counts: DataFrame) -> tuple[float, float]:
 def ks_exact(df: DataFrame, value: str = PROBA, label: str = LABEL) -> DataFrame:
     """Greatest |F_bad(t) - F_good(t)| over observed values, and the least value reaching it."""
     spark = df.sparkSession
-    counts = class_counts_by_value(df, value, label)
+    counts = in_ranges(class_counts_by_value(df, value, label), "v")
     g, b = _class_totals(counts)
     if g == 0 or b == 0:
         return spark.createDataFrame([(None, None)], "ks double, ks_at double")
     cum = cumulative_by_value(counts, "v", ["goods", "bads"])
     gap = cum.select("v", F.abs(F.col("cum_bads") / F.lit(b) - F.col("cum_goods") / F.lit(g)).alias("gap"))
-    best = gap.agg(F.max("gap").alias("ks")).collect()[0]["ks"]
-    at = gap.where(F.col("gap") == F.lit(best)).agg(F.min("v").alias("ks_at")).collect()[0]["ks_at"]
-    return spark.createDataFrame([(float(best), float(at))], "ks double, ks_at double")
+    best = gap.agg(F.max(F.struct("gap", -F.col("v"))).alias("best")).collect()[0]["best"]
+    return spark.createDataFrame([(best[0], -best[1])], "ks double, ks_at double")
 
 
 def grid_thresholds(points: int = KS_GRID) -> list[float]:
@@ -98,7 +97,7 @@ def ks_curve(df: DataFrame, value: str = PROBA, label: str = LABEL, points: int
 def roc_auc(df: DataFrame, value: str = PROBA, label: str = LABEL) -> DataFrame:
     """Exact AUC: (pairs ranked right + half the ties) / (bads * goods)."""
     spark = df.sparkSession
-    counts = class_counts_by_value(df, value, label)
+    counts = in_ranges(class_counts_by_value(df, value, label), "v")
     g, b = _class_totals(counts)
     if g == 0 or b == 0:
         return spark.createDataFrame([(None,)], "auc double")
@@ -122,30 +121,29 @@ def roc_curve(df: DataFrame, value: str = PROBA, label: str = LABEL) -> DataFram
     """
     spark = df.sparkSession
     schema = "point int, threshold double, fpr double, tpr double"
-    counts = class_counts_by_value(df, value, label)
+    counts = in_ranges(class_counts_by_value(df, value, label), "v")
     G, B = _class_totals(counts)
     if G == 0 or B == 0:
         return spark.createDataFrame([], schema)
     cum = cumulative_by_value(counts, "v", ["goods", "bads"], ascending=False)
-    # next smaller value's counts: within a bucket by lead; across buckets from
-    # the bucket below (buckets are value ranges, so the next bucket down).
-    w = Window.partitionBy("__bucket").orderBy(F.col("v").desc())
-    edge = (cum.groupBy("__bucket").agg(F.max_by("goods", "v").alias("ng"), F.max_by("bads", "v").alias("nb"),
+    # next smaller value's counts: within a range by lead; across ranges from the range below.
+    w = Window.partitionBy(RANGE).orderBy(F.col("v").desc())
+    edge = (cum.groupBy(RANGE).agg(F.max_by("goods", "v").alias("ng"), F.max_by("bads", "v").alias("nb"),
                                          F.max("v").alias("top")))
-    edge_rows = sorted(edge.collect(), key=lambda r: r["__bucket"])
+    edge_rows = sorted(edge.collect(), key=lambda r: r[RANGE])
     nxt = []
     for k, r in enumerate(edge_rows):
         below_b = edge_rows[k - 1] if k > 0 else None
-        nxt.append((float(r["__bucket"]), None if below_b is None else float(below_b["ng"]),
+        nxt.append((r[RANGE], None if below_b is None else float(below_b["ng"]),
                     None if below_b is None else float(below_b["nb"])))
-    nxt_df = spark.createDataFrame(nxt, "__bucket double, __ng double, __nb double")
-    pts = (cum.join(F.broadcast(nxt_df), "__bucket", "left")
-           .select("v", "__bucket", "goods", "bads", "cum_goods", "cum_bads",
+    nxt_df = spark.createDataFrame(nxt, f"{RANGE} int, __ng double, __nb double")
+    pts = (cum.join(F.broadcast(nxt_df), RANGE, "left")
+           .select("v", RANGE, "goods", "bads", "cum_goods", "cum_bads",
                    F.coalesce(F.lead("goods").over(w), F.col("__ng")).alias("next_goods"),
                    F.coalesce(F.lead("bads").over(w), F.col("__nb")).alias("next_bads")))
     kept = pts.where(F.col("next_goods").isNull()
                      | (F.col("next_goods") != F.col("goods")) | (F.col("next_bads") != F.col("bads")))
-    kept = kept.select("v", "cum_goods", "cum_bads", F.lit(1.0).alias("one"))
+    kept = kept.select("v", "cum_goods", "cum_bads", F.lit(1.0).alias("one"), RANGE)
     numbered = cumulative_by_value(kept, "v", ["one"], ascending=False, prefix="rank_")
     body = numbered.select(F.col("rank_one").cast("int").alias("point"), F.col("v").alias("threshold"),
                            (F.col("cum_goods") / F.lit(G)).alias("fpr"), (F.col("cum_bads") / F.lit(B)).alias("tpr"))
@@ -170,6 +168,7 @@ def confusion_matrix(pred: DataFrame, label: str = LABEL, prediction: str = "pre
 
 
 CLASS_NAMES = ["Fully Paid", "Charged Off"]
+SUMMARY_NAMES = ["accuracy", "macro avg", "weighted avg"]
 
 
 def classification_report(matrix: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@
 the same answers from aggregates instead:
 
 * :func:`cumulative_by_value` -- running sums over the distinct values of a
-  key. Values are range-bucketed by approximate quantiles; per-bucket totals
-  (a few thousand rows at most) give each bucket's offset, and the running
-  sum inside a bucket is a window partitioned by bucket.
+  key. Values are written in ranges, one per partition; the ranges' totals give
+  each range's offset, and the running sum inside one is a window partitioned
+  by range.
 * :func:`position_buckets` -- equal-frequency buckets of the global sort
   position (deciles), from per-key counts plus exact rank selection inside
   the few key groups that straddle a bucket boundary.
@@ -14,69 +14,46 @@ the same answers from aggregates instead:
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.sqltext import ident, lit_sql
 from riskframe.operators.quantiles import RankTarget, select_ranks
+from riskframe.sources.sinks import write_stage
 
-ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 20_000
+RANGE = "__range"
 
 
-def range_buckets(df: DataFrame, value: str, out: str = "bucket") -> tuple[DataFrame, int]:
-    """Add a range bucket of ``value`` with roughly equal numbers of rows per bucket."""
-    n = df.count()
-    k = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    if k == 1:
-        return df.withColumn(out, F.lit(0.0)), 1
-    probs = [i / k for i in range(1, k)]
-    edges = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, max(10_000, 10 * k)).alias("e")).collect()[0]["e"]
-    splits = sorted(set(float(e) for e in edges))
-    splits = [-math.inf] + splits + [math.inf]
-    tmp = f"__{out}_x"
-    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
-    return b.transform(df.withColumn(tmp, F.col(value).cast("double"))).drop(tmp), len(splits) - 1
+def in_ranges(agg: DataFrame, value: str) -> DataFrame:
+    """``agg`` written in ranges of ``value``, which ``__range`` numbers upwards, and read back."""
+    return write_stage(agg.repartitionByRange(value).withColumn(RANGE, F.spark_partition_id()), "value_ranges")[0]
 
 
 def cumulative_by_value(agg: DataFrame, value: str, sums: list[str], ascending: bool = True,
                         prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of ``sums`` over ``agg`` ordered by ``value``.
 
-    ``agg`` must hold one row per distinct ``value`` (already aggregated).
-    Also adds ``__bucket``. Ties cannot occur since values are distinct.
+    ``agg`` must hold one row per distinct ``value`` (already aggregated); a null
+    value comes first when ascending. The result keeps ``__range``, and an ``agg``
+    that has it from :func:`in_ranges` is not written again.
     """
-    bucketed, k = range_buckets(agg, value, "__bucket")
-    order = F.col(value).asc() if ascending else F.col(value).desc()
-    if k == 1:
-        w = Window.partitionBy("__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return bucketed.select("*", *[F.sum(s).over(w).alias(prefix + s) for s in sums])
-    totals = bucketed.groupBy("__bucket").agg(*[F.sum(s).alias(s) for s in sums]).collect()
-    totals.sort(key=lambda r: r["__bucket"], reverse=not ascending)
+    ranged = agg if RANGE in agg.columns else in_ranges(agg, value)
+    totals = ranged.groupBy(RANGE).agg(*[F.sum(s).alias(s) for s in sums]).collect()
+    totals.sort(key=lambda r: r[RANGE], reverse=not ascending)
     offsets = []
     run = {s: 0 for s in sums}
     for r in totals:
-        offsets.append((float(r["__bucket"]), *[float(run[s]) for s in sums]))
+        offsets.append((r[RANGE], *[float(run[s]) for s in sums]))
         for s in sums:
             run[s] += r[s] or 0
+    # One row per partition of the written table.
     off_df = agg.sparkSession.createDataFrame(
-        offsets, "__bucket double, " + ", ".join(f"__off_{s} double" for s in sums))
-    w = Window.partitionBy("__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = bucketed.join(F.broadcast(off_df), "__bucket", "left")
-    return joined.select(*[F.col(c) for c in bucketed.columns],
-                         *[(F.sum(s).over(w) + F.coalesce(F.col(f"__off_{s}"), F.lit(0.0))).alias(prefix + s)
-                           for s in sums])
-
-
-@dataclass
-class _Piece:
-    score: object
-    count: int
-    bads: int
+        offsets, f"{RANGE} int, " + ", ".join(f"__off_{s} double" for s in sums))
+    order = F.col(value).asc() if ascending else F.col(value).desc()
+    w = Window.partitionBy(RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = ranged.join(F.broadcast(off_df), RANGE)
+    return joined.select(*[F.col(c) for c in ranged.columns],
+                         *[(F.sum(s).over(w) + F.col(f"__off_{s}")).alias(prefix + s) for s in sums])
 
 
 def bucket_starts(n: int, buckets: int = 10) -> list[int]:
@@ -86,90 +63,67 @@ def bucket_starts(n: int, buckets: int = 10) -> list[int]:
     return [0] + [((d - 1) * (n - 1)) // buckets + 1 for d in range(2, buckets + 1)]
 
 
-def position_buckets(df: DataFrame, score: str, id_col: str, label: str, buckets: int = 10,
-                     max_keys: int = 1_000_000) -> list[dict]:
+def _first_bads(df: DataFrame, score: str, id_col: str, label: str, cuts: list[tuple]) -> dict[tuple, int]:
+    """Bads among the first r rows (id ascending, goods first) of a score, per (score, r, rows of the score)."""
+    def same_score(value) -> str:
+        return f"{ident(score)} IS NULL" if value is None else f"{ident(score)} = {lit_sql(value)}"
+    found = select_ranks(df, [RankTarget(key=(value, r), value=ident(id_col), where=same_score(value), rank=r - 1,
+                                         n_hint=rows) for value, r, rows in cuts])
+    if not found:
+        return {}
+    aggs = []
+    for j, ((value, _), res) in enumerate(found.items()):
+        at = lit_sql(res.value)
+        aggs.append(f"count_if({same_score(value)} AND {ident(id_col)} < {at} AND {ident(label)} = 1) AS lb{j}")
+        aggs.append(f"count_if({same_score(value)} AND {ident(id_col)} = {at} AND {ident(label)} != 1) AS eg{j}")
+    row = df.selectExpr(*aggs).collect()[0]
+    # The r-th row is the last one taken; of the rows that share its id, goods are taken first.
+    return {(value, r): row[f"lb{j}"] + max(0, r - res.below - row[f"eg{j}"])
+            for j, ((value, r), res) in enumerate(found.items())}
+
+
+def position_buckets(df: DataFrame, score: str, id_col: str, label: str, buckets: int = 10) -> list[dict]:
     """Equal-frequency buckets of the order (score desc, id asc, label asc).
 
     Position ``i`` of ``n`` rows goes to bucket ``max(1, ceil(buckets * i / (n - 1)))``
     (1 when ``n == 1``). Returns per non-empty bucket: bucket, count, bads,
-    min_score, max_score and score_sum. Works from per-score counts; only
-    score groups cut by a boundary get an exact rank selection on the id.
+    min_score, max_score and score_sum. Scores that lie in one bucket are summed
+    on the cluster; only the few that a boundary cuts get an exact rank selection on the id.
     """
-    per_score = (df.groupBy(score).agg(F.count(F.lit(1)).alias("n"),
-                                       F.sum(F.col(label).cast("long")).alias("b"))
-                 .limit(max_keys + 1).collect())
-    if len(per_score) > max_keys:
-        raise ValueError(f"too many distinct {score} values for position buckets")
-    groups = sorted(((r[score], int(r["n"]), int(r["b"] or 0)) for r in per_score),
-                    key=lambda g: (g[0] is None, g[0]), reverse=False)
-    # Descending score order, nulls last (Spark's default for desc).
-    nonnull = [g for g in groups if g[0] is not None]
-    nulls = [g for g in groups if g[0] is None]
-    ordered = list(reversed(nonnull)) + nulls
-    n = sum(g[1] for g in ordered)
-    if n == 0:
+    per_score = df.groupBy(F.col(score).alias("score")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.col(label).cast("long")), F.lit(0)).alias("b"))
+    placed = cumulative_by_value(per_score, "score", ["n"], ascending=False).withColumn("end", F.col("cum_n").cast("long"))
+    n = placed.agg(F.max("end")).first()[0]
+    if not n:
         return []
+
+    def bucket(position: str) -> Column:
+        return F.expr(f"greatest(1L, ({buckets} * ({position}) + {n - 2}) div {max(1, n - 1)})")
+    placed = placed.withColumns({"first": bucket("end - n"), "last": bucket("end - 1")})
+    pieces = [r.asDict() for r in placed.where("first = last").groupBy(F.col("first").alias("bucket")).agg(
+        F.sum("n").alias("count"), F.sum("b").alias("bads"), F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"), F.sum(F.col("score") * F.col("n")).alias("score_sum")).collect()]
     starts = bucket_starts(n, buckets)
-    # Cut points: for each group, the within-group ranks where a bucket starts.
-    cuts: dict[int, list[int]] = {}
-    off = 0
-    for gi, (_, cnt, _) in enumerate(ordered):
-        for p in starts[1:]:
-            if off < p < off + cnt:
-                cuts.setdefault(gi, []).append(p - off)
-        off += cnt
-    # E(g, r): bads among the first r rows of group g (id asc, goods before bads on ties).
-    first_bads: dict[tuple[int, int], int] = {}
-    if cuts:
-        targets = []
-        for gi, ranks in cuts.items():
-            sval, cnt, _ = ordered[gi]
-            cond = f"{ident(score)} IS NULL" if sval is None else f"{ident(score)} = {lit_sql(sval)}"
-            for r in sorted(set(ranks)):
-                targets.append(RankTarget(key=(gi, r), value=ident(id_col), where=cond,
-                                          rank=r - 1, n_hint=cnt))
-        sel = select_ranks(df, targets)
-        aggs = []
-        keys = []
-        for (gi, r), res in sel.items():
-            sval = ordered[gi][0]
-            cond = f"{ident(score)} IS NULL" if sval is None else f"{ident(score)} = {lit_sql(sval)}"
-            v = lit_sql(res.value)
-            j = len(keys)
-            aggs.append(f"count_if({cond} AND {ident(id_col)} < {v} AND {ident(label)} = 1) AS lb{j}")
-            aggs.append(f"count_if({cond} AND {ident(id_col)} = {v} AND {ident(label)} != 1) AS eg{j}")
-            keys.append((gi, r, res))
-        row = df.selectExpr(*aggs).collect()[0]
-        for j, (gi, r, res) in enumerate(keys):
-            # The rank r-1 row is the last of the first r rows; ties at its id
-            # contribute (r - below) rows, goods first.
-            take = r - res.below
-            eq_goods = int(row[f"eg{j}"])
-            first_bads[(gi, r)] = int(row[f"lb{j}"]) + max(0, take - eq_goods)
-    # Walk the groups and cut them into buckets.
+    split = []
+    for r in placed.where("first < last").select("score", "n", "b", "end").collect():
+        off = r["end"] - r["n"]
+        split.append((r, [0, *sorted({p - off for p in starts if off < p < r["end"]}), r["n"]]))
+    bads = _first_bads(df, score, id_col, label, [(r["score"], cut, r["n"]) for r, cuts in split for cut in cuts[1:-1]])
+    for r, cuts in split:
+        value = r["score"]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            upto = r["b"] if b == r["n"] else bads[(value, b)]
+            position = r["end"] - r["n"] + a
+            pieces.append({"bucket": max(1, -((-buckets * position) // (n - 1))), "count": b - a,
+                           "bads": upto - (bads[(value, a)] if a else 0), "min_score": value, "max_score": value,
+                           "score_sum": None if value is None else value * (b - a)})
     out: dict[int, dict] = {}
-    pos = 0
-    for gi, (sval, cnt, bads) in enumerate(ordered):
-        ranks = [0] + sorted(set(cuts.get(gi, []))) + [cnt]
-        e_prev = 0
-        for a, b in zip(ranks[:-1], ranks[1:]):
-            if b <= a:
-                continue
-            e_b = bads if b == cnt else first_bads[(gi, b)]
-            piece_bads = e_b - e_prev
-            e_prev = e_b
-            p = pos + a
-            d = 1 if n == 1 else max(1, math.ceil(buckets * p / (n - 1)))
-            # exact integer form of the same bucket
-            if n > 1:
-                d = max(1, -((-buckets * p) // (n - 1)))
-            st = out.setdefault(d, {"bucket": d, "count": 0, "bads": 0, "min_score": None,
-                                    "max_score": None, "score_sum": 0})
-            st["count"] += b - a
-            st["bads"] += piece_bads
-            if sval is not None:
-                st["min_score"] = sval if st["min_score"] is None else min(st["min_score"], sval)
-                st["max_score"] = sval if st["max_score"] is None else max(st["max_score"], sval)
-                st["score_sum"] += sval * (b - a)
-        pos += cnt
+    for piece in pieces:
+        held = out.setdefault(piece["bucket"], {"bucket": piece["bucket"], "count": 0, "bads": 0, "min_score": None,
+                                                "max_score": None, "score_sum": 0})
+        for name in ("count", "bads", "score_sum"):
+            held[name] += piece[name] or 0
+        for name, choose in (("min_score", min), ("max_score", max)):
+            known = [x for x in (held[name], piece[name]) if x is not None]
+            held[name] = choose(known) if known else None
     return [out[d] for d in sorted(out)]

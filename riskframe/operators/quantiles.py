@@ -7,12 +7,10 @@ single reducer. Here the exact k-th value is found by narrowing instead:
 1. one aggregate pass takes, per expression, the row count, an estimate of
    its distinct values and a ``percentile_approx`` bracket around each
    wanted rank, for all wanted ranks of all expressions at once;
-2. an expression with few distinct values skips straight to step 4;
-   otherwise a pass counts the values below and inside each bracket and
-   checks that the bracket really holds the rank (the sketch's error bound
+2. a pass counts the values below and inside each bracket and checks that the bracket really holds the rank (the sketch's error bound
    is verified, not trusted);
 3. brackets that still hold many distinct values are narrowed again with
-   ``percentile_approx`` restricted to the bracket;
+   ``percentile_approx`` restricted to the bracket, as often as it takes;
 4. the (value, count) pairs inside the final brackets are aggregated on the
    cluster and only those pairs reach the driver.
 
@@ -34,10 +32,6 @@ from riskframe.functions.sqltext import lit_sql
 
 DEFAULT_ACCURACY = 10_000
 DEFAULT_COLLECT_LIMIT = 50_000
-# An expression with at most this many distinct values is fetched whole;
-# above it, only the values inside the verified brackets are fetched.
-DEFAULT_FETCH_WHOLE = 2_000
-_MAX_ROUNDS = 8
 
 
 @dataclass
@@ -91,7 +85,6 @@ class _Group:
     where: str | None
     fracs: list = field(default_factory=list)
     n: int = 0
-    few: bool = False
     pairs: list = field(default_factory=list)
 
     def cond(self) -> str:
@@ -124,10 +117,8 @@ def _array(fracs: list[float]) -> str:
 
 def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
                  accuracy: int = DEFAULT_ACCURACY,
-                 collect_limit: int = DEFAULT_COLLECT_LIMIT,
-                 fetch_whole: int = DEFAULT_FETCH_WHOLE) -> dict[Hashable, RankResult]:
+                 collect_limit: int = DEFAULT_COLLECT_LIMIT) -> dict[Hashable, RankResult]:
     """Exact order statistics of several expressions over ``df``; see module doc."""
-    fetch_whole = min(fetch_whole, collect_limit)
     targets = list(targets)
     if not targets:
         return {}
@@ -146,11 +137,11 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
         frac = t.q if t.q is not None else t.rank / max((t.n_hint or 1) - 1, 1)
         groups[gi].fracs += [frac - eps, frac + eps]
 
-    # Pass 1: counts, distinct estimates and first brackets of every group.
+    # Pass 1: counts and first brackets of every group.
     aggs = []
     for gi, g in enumerate(groups):
         v = f"CASE WHEN {g.cond()} THEN {g.value} END"
-        aggs += [f"count({v}) AS n{gi}", f"approx_count_distinct({v}) AS d{gi}",
+        aggs += [f"count({v}) AS n{gi}",
                  f"percentile_approx({v}, {_array(g.fracs)}, {accuracy}) AS b{gi}"]
     first = df.selectExpr(*aggs).collect()[0]
 
@@ -161,7 +152,6 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
         gi = target_group[ti]
         g = groups[gi]
         g.n = int(first[f"n{gi}"])
-        g.few = int(first[f"d{gi}"]) <= fetch_whole
         results[t.key] = RankResult(n=g.n)
         mine = []
         if g.n > 0:
@@ -178,18 +168,13 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
                 ranks = [t.rank]
             for r in ranks:
                 s = _Slot(group=gi, rank=r)
-                if g.few:
-                    s.done = True
-                elif lo is not None and hi is not None:
+                if lo is not None and hi is not None:
                     s.lo, s.hi, s.lo_open, s.hi_open = lo, hi, False, False
                 mine.append(len(slots))
                 slots.append(s)
         target_slots.append(mine)
 
-    for _ in range(_MAX_ROUNDS):
-        open_slots = [s for s in slots if not s.done]
-        if not open_slots:
-            break
+    while open_slots := [s for s in slots if not s.done]:
         # Pass 2: verify brackets and measure them.
         aggs = []
         for j, s in enumerate(open_slots):
@@ -225,17 +210,16 @@ def select_ranks(df: DataFrame, targets: Sequence[RankTarget], *,
             row = df.selectExpr(*aggs).collect()[0]
             for j, s in enumerate(refine):
                 b = row[f"b{j}"]
+                # A bracket that can't get narrower holds a handful of values.
+                s.done = (s.lo, s.hi) == (b[0], b[1])
                 s.lo, s.hi = b[0], b[1]
                 s.lo_open, s.hi_open = False, False
-    else:
-        if any(not s.done for s in slots):
-            raise RuntimeError("exact rank selection did not converge")
 
     _collect_pairs(df, groups, slots)
 
     for s in slots:
         # Pairs cover the slot's bracket; ``below`` counts the values under it
-        # (0 when the bracket is open below, as for groups fetched whole).
+        # (0 when the bracket is open below).
         acc = s.below
         for v, c in groups[s.group].pairs:
             if not _inside(v, s):
@@ -284,10 +268,7 @@ def _collect_pairs(df: DataFrame, groups: list[_Group], slots: list[_Slot]) -> N
         entries = []
         for gi in members:
             g = groups[gi]
-            if g.few:
-                cond = g.cond()
-            else:
-                cond = " OR ".join(f"({_in_bracket(g, s)})" for s in wanted[gi])
+            cond = " OR ".join(f"({_in_bracket(g, s)})" for s in wanted[gi])
             entries.append(f"CASE WHEN {cond} THEN named_struct('g', {gi}, 'v', CAST({g.value} AS {dtype})) END")
         arr = f"filter(array({', '.join(entries)}), e -> e IS NOT NULL)"
         rows = (df.selectExpr(f"explode({arr}) AS e").selectExpr("e.g AS g", "e.v AS v")

@@ -94,12 +94,12 @@ def test_deciles_match_sorting_with_ties_and_copies(spark):
     assert got == brute_deciles(rows)
 
 
-def test_cumulative_by_value_across_buckets(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 50)
+def test_cumulative_by_value_across_ranges(spark):
     rng = random.Random(5)
     pdf = pd.DataFrame({"v": sorted(set(round(rng.random(), 6) for _ in range(600))),})
     pdf["g"] = [float(rng.randint(0, 3)) for _ in range(len(pdf))]
-    df = spark.createDataFrame(pdf)
+    df = spark.createDataFrame(pdf).repartitionByRange(12, "v").withColumn(ordering.RANGE, F.spark_partition_id()).cache()
+    assert df.select(ordering.RANGE).distinct().count() == 12
     for asc in (True, False):
         got = ordering.cumulative_by_value(df, "v", ["g"], ascending=asc).select("v", "cum_g").toPandas()
         exp = pdf.sort_values("v", ascending=asc).assign(cum=lambda d: d["g"].cumsum())
@@ -136,7 +136,8 @@ def brute_roc(rows):
 
 
 def test_roc_curve_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 7)
+    monkeypatch.setattr(metrics, "in_ranges", lambda agg, value: agg.repartitionByRange(9, value).withColumn(
+        ordering.RANGE, F.spark_partition_id()).cache())
     rng = random.Random(11)
     rows = [(i, rng.choice([0.1, 0.2, 0.25, 0.4, 0.6, 0.61, 0.9]), rng.randint(0, 1)) for i in range(300)]
     df = spark.createDataFrame(rows, "loan_id long, predicted_proba double, bad_loan int")
