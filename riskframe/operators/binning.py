@@ -26,6 +26,7 @@ from riskframe.functions.sqltext import case, dlit, ident, range_cond, slit
 LABEL = "bad_loan"
 MISSING_BIN = 0
 TOTALS_BIN = -1
+SPECIAL_BIN = -2
 IV_THRESHOLD = 0.10
 
 # Preferred order of model features in the WoE matrix; others follow by name.
@@ -201,6 +202,33 @@ def binning_table(df: DataFrame, specs: list[BinSpec], label: str = LABEL) -> Da
     return df.sparkSession.createDataFrame(table.collect(), table.schema)
 
 
+def full_binning_table(table: DataFrame, goods: int, bads: int) -> DataFrame:
+    """The bins of :func:`binning_table` with a Jensen-Shannon term each, and Special and Totals rows.
+
+    ``goods`` and ``bads`` count all rows. woe, iv and js are 0 where a bin lacks
+    either class; the Special row (bin -2) is for reserved values, which loans don't have.
+    """
+    bins = table.where(F.col("bin_index") >= 0).select("feature", "bin_index", "lower", "upper", "count", "goods", "bads")
+    special = bins.where(F.col("bin_index") == MISSING_BIN).select(
+        "feature", F.lit(SPECIAL_BIN).alias("bin_index"), "lower", "upper", *(F.lit(0).cast("long").alias(c)
+                                                                              for c in ("count", "goods", "bads")))
+    whole = max(1, goods + bads)
+    g, b = f"(goods / {max(1, goods)}D)", f"(bads / {max(1, bads)}D)"
+
+    def filled(term: str) -> str:
+        return f"CASE WHEN goods > 0 AND bads > 0 THEN {term} ELSE 0D END"
+    rows = bins.unionByName(special).selectExpr(
+        "feature", "bin_index", "lower", "upper", "count", f"count / {whole}D AS share", "goods", "bads",
+        "coalesce(try_divide(bads, count), 0D) AS event_rate", f"{filled(f'ln({g} / {b})')} AS woe",
+        f"{filled(f'({g} - {b}) * ln({g} / {b})')} AS iv",
+        f"{filled(f'({g} * ln(2 * {g} / ({g} + {b})) + {b} * ln(2 * {b} / ({g} + {b}))) / 2')} AS js")
+    totals = rows.groupBy("feature").agg(F.sum("iv").alias("iv"), F.sum("js").alias("js")).selectExpr(
+        "feature", f"{TOTALS_BIN} AS bin_index", "CAST(NULL AS DOUBLE) AS lower", "CAST(NULL AS DOUBLE) AS upper",
+        f"{goods + bads}L AS count", f"{(goods + bads) / whole}D AS share", f"{goods}L AS goods", f"{bads}L AS bads",
+        f"{bads / whole}D AS event_rate", "CAST(NULL AS DOUBLE) AS woe", "iv", "js")
+    return rows.unionByName(totals)
+
+
 def information_value(table: DataFrame) -> DataFrame:
     """Total IV per feature (Totals rows excluded), highest first, ties by name."""
     return (table.where(F.col("bin_index") != TOTALS_BIN)

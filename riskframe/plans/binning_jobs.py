@@ -61,6 +61,17 @@ def optimal_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.binning_table(feats, specs)
 
 
+def optimal_binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The optimal bins of every varying feature with their Jensen-Shannon terms, and
+    Missing, Special and Totals rows. A feature that no cut separates has one bin."""
+    feats = _features(spark, data_dir)
+    specs = _optimal(feats)
+    known = {spec.feature for spec in specs}
+    specs += [binning.BinSpec(name, [(1, None, None)]) for name in kept_features(feats) if name not in known]
+    goods, bads = feats.selectExpr("count_if(bad_loan = 0)", "count_if(bad_loan = 1)").first()
+    return binning.full_binning_table(binning.binning_table(feats, specs), goods, bads)
+
+
 def binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature and given bin: counts, goods, bads, event rate, WoE and IV."""
     feats = _features(spark, data_dir)

@@ -99,6 +99,23 @@ def build_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, stage_path(spark, "build_scorecard"))
 
 
+def trained_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained scorecard as a table that can score loans elsewhere: per selected
+    feature and bin its bounds, WoE and the feature's coefficient, and the intercept.
+
+    A loan's log-odds of default are the intercept plus coefficient times WoE over
+    the bins that hold its values; a missing value adds nothing."""
+    _, stage, fit, _ = scorecard(loan_book(spark, data_dir).features())
+    weight = dict(fit.to_rows())
+    rows = [("intercept", 0, None, None, None, weight["intercept"])]
+    for spec in stage.specs:
+        if spec.feature in stage.selected:
+            rows += [(spec.feature, k, low, high, stage.model.woe[spec.feature].get(k) or 0.0,
+                      weight[f"{spec.feature}_woe"]) for k, low, high in spec.bins]
+    return spark.createDataFrame(
+        rows, "feature string, bin_index int, lower double, upper double, woe double, coefficient double")
+
+
 def raw_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of the points-to-double-odds score before it is scaled to the
     300-900 range: count, mean, population deviation, min, exact quartiles
@@ -144,6 +161,45 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "side string, loans bigint, ks double, auc double, gini double")
 
 
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report of the trained scorecard on the held-out test loans, with
+    the confusion matrix: how many loans of each row were predicted paid and charged off."""
+    scored = score_held_out(loan_book(spark, data_dir).features()).where("split = 'test'")
+    matrix = metrics.confusion_matrix(metrics.predict_label(scored))
+    named = matrix.withColumn("label", F.element_at(F.array(*map(F.lit, metrics.CLASS_NAMES)), F.col("actual") + 1))
+    whole = named.withColumn("label", F.explode(F.array(*map(F.lit, metrics.SUMMARY_NAMES))))
+    counts = named.unionByName(whole).groupBy("label").agg(
+        F.sum(F.when(F.col("predicted") == 0, F.col("count")).otherwise(0)).alias("predicted_paid"),
+        F.sum(F.when(F.col("predicted") == 1, F.col("count")).otherwise(0)).alias("predicted_charged_off"))
+    order = F.array_position(F.array(*map(F.lit, metrics.CLASS_NAMES + metrics.SUMMARY_NAMES)), F.col("label"))
+    return metrics.classification_report(matrix).join(counts, "label").orderBy(order).select(
+        "label", "predicted_paid", "predicted_charged_off", "precision", "recall", "f1", "support")
+
+
+def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model version's stored scores foretold the loans' outcomes.
+
+    A loan counts once per version, with its latest score and its latest final
+    outcome; loans that lack either are left out."""
+    final = read_table(spark, data_dir, "loan_book").where(F.col("loan_status").isin("Fully Paid", "Charged Off"))
+    outcomes = final.groupBy("loan_id").agg(
+        (F.max_by("loan_status", "loaded_at") == "Charged Off").cast("int").alias(LABEL))
+    scores = (read_table(spark, data_dir, "loan_scores").where("predicted_proba is not null")
+              .groupBy("model_version", "loan_id")
+              .agg(F.max_by("predicted_proba", F.struct("scored_at", "score_id")).cast("double").alias("predicted_proba")))
+    judged = write_table(scores.join(outcomes, "loan_id").select("model_version", LABEL, "predicted_proba"),
+                         stage_path(spark, "judged_scores"))
+    versions = judged.groupBy("model_version").agg(F.count("*").alias("loans"), F.sum(LABEL).alias("defaults"),
+                                                   F.avg("predicted_proba").alias("mean_proba")).collect()
+    rows = []
+    for v in versions:
+        ks, auc = _ranking(judged.where(F.col("model_version").eqNullSafe(v["model_version"])))
+        rows.append((v["model_version"], v["loans"], v["defaults"], v["defaults"] / v["loans"], v["mean_proba"], ks, auc,
+                     None if auc is None else 2 * auc - 1))
+    return spark.createDataFrame(rows, "model_version string, loans bigint, defaults bigint, default_rate double, "
+                                       "mean_proba double, ks double, auc double, gini double")
+
+
 def train_and_score_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records to cleaned loans, features, WoE, trained scores and metrics.
 

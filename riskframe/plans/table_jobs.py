@@ -19,7 +19,7 @@ from riskframe.operators import reports
 from riskframe.plans import binning_jobs, scoring_jobs
 from riskframe.plans.book import loan_book
 from riskframe.session import shared_dir, stage_path
-from riskframe.sources.loans import read_table
+from riskframe.sources.loans import read_loan_csv, read_table
 from riskframe.sources.sinks import write_csv, write_table
 
 # Typed layout of the applications table: column, type, max text length.
@@ -148,6 +148,11 @@ def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(k, int(v)) for k, v in rows], "check string, violations bigint")
 
 
+def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loan book as headered CSV files, as exports arrive, and read them back as typed records."""
+    return read_loan_csv(spark, write_csv(read_table(spark, data_dir, "loan_book"), stage_path(spark, "loan_csv")))
+
+
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight dashboard tables from one persisted scored book, each as a
     Parquet table plus a CSV copy; return a manifest of tables and row counts."""

@@ -33,7 +33,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as headered CSV at ``path`` (overwriting), for tools that
     import text files. ``single_file`` is for small reports only."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
