@@ -24,6 +24,8 @@ from riskframe.sources.sinks import write_stage
 
 SEPARATOR = np.zeros(1, dtype=np.uint32)
 GROUP_PIECES = 20_000
+#: Numbers kept free for the sequences of one group.
+GROUP_RANGE = 1 << 32
 ROUNDS = 2
 #: Sequences in a row that the local search may fail to empty before it ends.
 PATIENCE = 12
@@ -133,7 +135,7 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
 def _pack(pieces: DataFrame, capacity: int, first: int) -> DataFrame:
     """Add sequence_id, offset and the sequence's fill; first numbers the groups."""
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(first)), F.lit(groups)))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("number", F.lit(first)), F.lit(groups)))
 
     def run(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()
@@ -143,7 +145,7 @@ def _pack(pieces: DataFrame, capacity: int, first: int) -> DataFrame:
         start = np.searchsorted(bins[order], bins[order])
         offset = np.empty_like(lengths)
         offset[order] = total - total[start]
-        number = (first + table.column("part").to_numpy()) * (2 * GROUP_PIECES) + bins
+        number = (first + table.column("part").to_numpy().astype(np.int64)) * GROUP_RANGE + bins
         return (table.append_column("sequence_id", pa.array(number * 2)).append_column("offset", pa.array(offset))
                 .append_column("fill", pa.array(np.bincount(bins, weights=lengths).astype(np.int64)[bins])))
     schema = f"{', '.join(f'{n} {t}' for n, t in dealt.dtypes)}, sequence_id long, offset long, fill long"
@@ -160,7 +162,9 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
     it), length, ids_crc32 (of its little-endian 32-bit ids), sequence_id and
     offset (its place there, without gaps). An empty table gives no rows.
     """
-    pieces, _ = write_stage(document_pieces(docs, capacity, vocabulary_path(vocabulary)), "token_pieces")
+    # Pieces are dealt by a number of their own, as a doc_id can be missing or repeated.
+    pieces, _ = write_stage(document_pieces(docs, capacity, vocabulary_path(vocabulary)).withColumn(
+        "number", F.monotonically_increasing_id()), "token_pieces")
     full = pieces.where(F.col("length") == capacity).withColumns(
         {"sequence_id": F.monotonically_increasing_id() * 2 + 1, "offset": F.lit(0).cast("long")})
     left, done, first = pieces.where(F.col("length") < capacity), [full], 0
@@ -173,4 +177,4 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
-    return out
+    return out.drop("number")

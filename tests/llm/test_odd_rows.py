@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from riskframe.llm import packing
 from riskframe.llm.chat import describe_formatted, format_conversations
 from riskframe.llm.decontamination import contamination, remove_documents, remove_spans
 from riskframe.llm.language import fit_language_model, identify_languages
@@ -70,6 +72,20 @@ def test_token_jobs_take_rows_without_id(docs, tmp_path):
     assert describe_token_shards(write_token_shards(docs.coalesce(1), str(tmp_path), 2)).count() == 1
 
 
+def test_packing_spreads_documents_without_id(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    rows = [(k if k % 4 == 0 else None, "word " * (k % 9 + 3)) for k in range(600)]
+    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=16).collect()
+    by_sequence: dict[int, list] = {}
+    for piece in pieces:
+        by_sequence.setdefault(piece.sequence_id, []).append(piece)
+    for held in by_sequence.values():
+        held.sort(key=lambda p: p.offset)
+        assert [p.offset + p.length for p in held] == np.cumsum([p.length for p in held]).tolist()
+        assert sum(p.length for p in held) <= 16
+    assert len(pieces) == 600
+
+
 def test_pages_conversations_and_vectors_without_id(spark, tmp_path):
     pages = spark.createDataFrame([(None, "u", "a"), (None, None, None), (1, "u", "a"), (1, "u", "a")],
                                   "page_id long, url string, html string")
