@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in a row that the fast encoder is given; it fails on about twice as much.
+LONGEST_SPACE = 500_000
+
 
 def vocabulary_path(path: str | None = None) -> str:
     """The given vocabulary file, or the standard one in the folder TOKENIZER_DIR names."""
@@ -41,6 +46,21 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_byte_ranks(path), special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    """The library that the vocabulary file was made for: slower, but it takes white space of any length."""
+    return Tokenizer.from_file(path)
+
+
+def _has_long_space(text: str) -> bool:
+    return len(text) > LONGEST_SPACE and any(
+        found.end() - found.start() > LONGEST_SPACE for found in re.finditer(r"\s+", text))
+
+
 def token_ids(text: str | None, path: str) -> np.ndarray:
     """Ids of one whole text as 32-bit numbers; none for null or an empty text."""
-    return encoding(path).encode_to_numpy(text) if text else np.zeros(0, dtype=np.uint32)
+    if not text:
+        return np.zeros(0, dtype=np.uint32)
+    if _has_long_space(text):
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    return encoding(path).encode_to_numpy(text)

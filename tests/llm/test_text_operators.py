@@ -111,6 +111,13 @@ def test_token_ids_equal_the_tokenizer_library():
         assert token_ids(text, vocabulary_path()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000"])
+def test_very_long_white_space_is_encoded_whole(space):
+    text = f"a b{space * 1_200_000}c"
+    wanted = Tokenizer.from_file(vocabulary_path()).encode(text, add_special_tokens=False).ids
+    assert token_ids(text, vocabulary_path()).tolist() == wanted
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 5, 1000, 4097):
         assert sorted(permute(np.arange(size), size, key=3).tolist()) == list(range(size))
