@@ -24,16 +24,19 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _byte_ranks(path: str) -> dict[bytes, int]:
-    """Vocabulary entries as bytes: the file writes bytes without a printable character as U+0100 onwards."""
+def _entries(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Vocabulary entries as bytes, and the added tokens.
+
+    The file writes bytes without a printable character as U+0100 onwards.
+    """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [byte for byte in range(256) if byte not in printable]
     byte_of = {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
     return {bytes(byte_of[c] for c in token): number
-            for token, number in content["model"]["vocab"].items() if token not in special}
+            for token, number in content["model"]["vocab"].items() if token not in added}, added
 
 
 @lru_cache(maxsize=2)
@@ -41,9 +44,10 @@ def encoding(path: str) -> tiktoken.Encoding:
     """The vocabulary file's encoding, loaded once per worker process.
 
     It gives the ids that the file gives in the library it was made for, several
-    times faster. Special tokens' strings inside a text are ordinary text.
+    times faster. An added token's string inside a text is that token.
     """
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_byte_ranks(path), special_tokens={})
+    ranks, added = _entries(path)
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 @lru_cache(maxsize=2)
@@ -63,4 +67,4 @@ def token_ids(text: str | None, path: str) -> np.ndarray:
         return np.zeros(0, dtype=np.uint32)
     if _has_long_space(text):
         return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-    return encoding(path).encode_to_numpy(text)
+    return encoding(path).encode_to_numpy(text, allowed_special="all")

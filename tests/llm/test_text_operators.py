@@ -106,8 +106,8 @@ def test_local_search_empties_a_bin():
 
 def test_token_ids_equal_the_tokenizer_library():
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
-    for text in [*filter(None, _texts()), "don't <|endoftext|> 日本   x", "  two  spaces\n\n "]:
+    for text in [*filter(None, _texts()), "<|endoftext|", "a  <|endoftext|><|endoftext|>\n\n",
+                 "don't <|endoftext|> 日本   x", "  two  spaces\n\n "]:
         assert token_ids(text, vocabulary_path()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
