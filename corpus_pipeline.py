@@ -13,7 +13,7 @@ from riskframe.llm.decontamination import remove_documents
 from riskframe.llm.language import fit_language_model, identify_languages
 from riskframe.llm.ngram_join import ngram_classes
 from riskframe.llm.packing import pack_documents
-from riskframe.llm.tables import document_number, read_table
+from riskframe.llm.tables import read_table
 from riskframe.sources.sinks import write_stage
 
 
@@ -27,10 +27,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by 80% common five-word shingles, keep the one with the smallest doc_id.
 
-    Documents without a doc_id come last. Rows that repeat a doc_id are one document and stay together.
+    Documents without a doc_id come last, and one of several rows with the smallest doc_id stays. Texts
+    without words are not linked to any other.
     """
-    first = ngram_classes(docs, words=5, percent=80).where("doc_id = component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, document_number() == first.first_id, "left_semi")
+    # Hashing a single number is one-to-one, so every row has a key of its own.
+    keyed, _ = write_stage(docs.select(F.xxhash64(F.monotonically_increasing_id()).alias("row_key"), F.struct(
+        *(F.col(f"`{name}`") for name in docs.columns)).alias("document")), "keyed_documents")
+    classes = ngram_classes(keyed.select(F.col("row_key").alias("doc_id"), "document.text"), words=5, percent=80)
+    rank = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row_key")
+    first = (classes.join(keyed.select("row_key", rank.alias("rank")), classes.doc_id == F.col("row_key"))
+             .groupBy("component_id").agg(F.min("rank").alias("rank")).select("rank.row_key"))
+    return keyed.join(first, "row_key", "left_semi").select("document.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

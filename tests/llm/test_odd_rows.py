@@ -58,7 +58,14 @@ def test_stages_take_odd_and_empty_documents(spark, docs, tmp_path):
         kept[name] = stage(spark, docs, str(tmp_path)).count()
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
     # The two texts with the passage share 8 of 10 shingles, so one of them goes.
-    assert kept == {"language": 6, "similar documents": 6, "benchmark copies": 7, "packing": 9}
+    assert kept == {"language": 6, "similar documents": 5, "benchmark copies": 7, "packing": 9}
+
+
+def test_one_row_of_similar_documents_stays(spark):
+    rows = [*[(None, LONG)] * 20, *[(7, PASSAGE)] * 5, (None, PASSAGE), (9, PASSAGE), (8, f"{LONG} x"), (8, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(7, PASSAGE), (8, "other words"), (8, f"{LONG} x")]
 
 
 def test_without_labels_no_language_is_known(spark, docs):
