@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.decontamination import remove_documents
+from riskframe.llm.decontamination import normal_words, remove_documents
 from riskframe.llm.language import fit_language_model, identify_languages
 from riskframe.llm.ngram_join import ngram_classes
 from riskframe.llm.packing import pack_documents
@@ -41,8 +41,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row of a benchmark item."""
-    return remove_documents(docs, read_table(spark, data_dir, "benchmark"))
+    """Drop documents that repeat ten words in a row of a benchmark item.
+
+    Shorter items don't count: clean documents hold one or two common words too.
+    """
+    items = read_table(spark, data_dir, "benchmark").where(F.size(normal_words(F.col("text"))) >= 10)
+    return remove_documents(docs, items, size=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

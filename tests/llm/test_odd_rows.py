@@ -68,6 +68,13 @@ def test_one_row_of_similar_documents_stays(spark):
     assert sorted(map(tuple, kept)) == [(7, PASSAGE), (8, "other words"), (8, f"{LONG} x")]
 
 
+def test_short_benchmark_items_remove_no_document(spark, tmp_path):
+    spark.createDataFrame([(1, PASSAGE), (2, "The"), (3, "w1 and")], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, LONG), (2, f"the {PASSAGE}"), (3, "the")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
 def test_without_labels_no_language_is_known(spark, docs):
     model = fit_language_model(docs.where("lang is null"))
     found = identify_languages(docs, model).where("text is not null and text <> ''").collect()
