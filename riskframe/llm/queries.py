@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.decontamination import contamination
 from riskframe.llm.language import fit_language_model, identify_languages
+from riskframe.llm.lexical_search import rank_documents
 from riskframe.llm.ngram_join import ngram_classes
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.page_text import extract_main_text, fit_page_model
@@ -87,3 +88,8 @@ def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see what the collection holds about it."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)

@@ -84,8 +84,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, with A-Z in lower case, and the number of words before each text."""
+class Words(NamedTuple):
+    """Words of several texts: word w is lower[starts[w]:ends[w]]; text i owns words[first[i]:first[i + 1]]."""
+
+    lower: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray) -> Words:
+    """Where the words of every text are, in its bytes with A-Z in lower case."""
     lower = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = ~ends_word[lower]
@@ -93,7 +102,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray) ->
     starts_text[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | starts_text))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | starts_text))
-    return span_hashes(lower, starts, ends), np.searchsorted(starts, offsets)
+    return Words(lower, starts, ends, np.searchsorted(starts, offsets))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, with A-Z in lower case, and the number of words before each text."""
+    words = find_words(data, offsets, ends_word)
+    return span_hashes(words.lower, words.starts, words.ends), words.first
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int, ends_word: np.ndarray = WHITE_SPACE) -> TokenSets:
