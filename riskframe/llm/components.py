@@ -46,3 +46,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = seen
     nodes = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return nodes.union(current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def name_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``members`` (doc_id, n_shingles, set_id).
+
+    ``links`` holds pairs of set_ids. component_id is the smallest doc_id of all rows
+    whose sets are equal or linked; a row without set_id is a class of its own.
+    """
+    by_set = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    roots = connected_components(links)
+    classes = by_set.join(roots, by_set.set_id == roots.node, "left").select(
+        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
+    named = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    linked = classes.join(named, "root").select("set_id", "component_id")
+    return members.join(linked, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

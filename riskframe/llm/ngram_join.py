@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.components import connected_components
+from riskframe.llm.components import name_classes
 from riskframe.llm.set_signatures import LEAST_PERCENT, signatures
 from riskframe.llm.shingles import TokenSets, mix, shingle_sets, text_chunks
 from riskframe.llm.tables import document_number
@@ -113,7 +113,7 @@ def _families(shared: DataFrame) -> DataFrame:
     return pairs.join(sizes, "family")
 
 
-def _tokens_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+def tokens_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(doc_id, set_id, tokens) of the documents in wanted (doc_id), and of few others.
 
     A bitmap of fixed size, sent to all tasks, keeps most other texts from being
@@ -251,11 +251,5 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         _shared, "signature long, set_id long, needed int"), "shared_signatures")
     by_set = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     families, _ = write_stage(_families(shared).join(by_set, "set_id"), "families")
-    links = _family_links(families, _tokens_of(docs, families.select("doc_id"), words), percent)
-    roots = connected_components(links)
-    classes = by_set.join(roots, by_set.set_id == roots.node, "left").select(
-        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
-    named = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    linked = classes.join(named, "root").select("set_id", "component_id")
-    return members.join(linked, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    links = _family_links(families, tokens_of(docs, families.select("doc_id"), words), percent)
+    return name_classes(members, links)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.decontamination import contamination
 from riskframe.llm.language import fit_language_model, identify_languages
 from riskframe.llm.lexical_search import rank_documents
+from riskframe.llm.minhash import near_duplicates
 from riskframe.llm.ngram_join import ngram_classes
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.page_text import extract_main_text, fit_page_model
@@ -93,3 +94,8 @@ def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to see what the collection holds about it."""
     return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share at least 85% of their five-word shingles, and the one to keep of each."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=5, percent=85)
