@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.bitmaps import bitmap_of, may_hold
 from riskframe.llm.components import name_classes
 from riskframe.llm.set_signatures import LEAST_PERCENT, signatures
 from riskframe.llm.shingles import TokenSets, mix, shingle_sets, text_chunks
@@ -119,20 +120,12 @@ def tokens_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     A bitmap of fixed size, sent to all tasks, keeps most other texts from being
     read into shingles; a join with wanted removes those that it lets through.
     """
-    bit = F.pmod("doc_id", F.lit(FILTER_BITS)) + 1
-    pieces = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8 + 4097, dtype=np.uint8)
-    for piece in pieces:
-        at = (piece.bucket - 1) * 4096
-        part = np.frombuffer(bytes(piece.bits), dtype=np.uint8)
-        bits[at:at + len(part)] = part[:len(bits) - at]
+    bits = bitmap_of(wanted, F.col("doc_id"), FILTER_BITS)
     known = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.mod(batch.column("doc_id").to_numpy(), FILTER_BITS)
-            batch = batch.filter(pa.array((known.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            batch = batch.filter(pa.array(may_hold(known.value, FILTER_BITS, batch.column("doc_id").to_numpy())))
             for rows, sets in _sets(batch, words):
                 yield pa.record_batch([batch.column("doc_id")[rows], pa.array(set_ids(sets)),
                                        pa.LargeBinaryArray.from_buffers(

@@ -15,6 +15,7 @@ from riskframe.llm.minhash import near_duplicates
 from riskframe.llm.ngram_join import ngram_classes
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.page_text import extract_main_text, fit_page_model
+from riskframe.llm.phrases import collocations
 from riskframe.llm.tables import read_table
 from riskframe.llm.token_shards import describe_token_shards, write_token_shards
 from riskframe.llm.top_products import top_products
@@ -99,3 +100,8 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share at least 85% of their five-word shingles, and the one to keep of each."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=5, percent=85)
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two to four words in each language of the documents."""
+    return collocations(read_table(spark, data_dir, "documents"), support=30, longest=4, top=2000)
