@@ -1,16 +1,22 @@
-"""Application-feed jobs: the batch parser with quarantine and the streaming
-scorer. Each is a function of ``(spark, data_dir)``."""
+"""Jobs on arriving data: the application-feed parser with quarantine, the streaming
+scorer, drift against the loan book, and the table of current loans. Each is a function of ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.functions.parsing import try_parse_percent
+from riskframe.operators.binning import load_bin_specs
+from riskframe.operators.drift import population_stability
 from riskframe.plans.book import FROZEN_MODEL, loan_book
 from riskframe.session import stage_path
 from riskframe.sources.feed import accepted_rows, parse_feed_lines, rejected_rows
-from riskframe.sources.loans import read_table
+from riskframe.sources.journal import lasting_path, read_if_written, unchanged_files_path
+from riskframe.sources.loans import LOAN_BOOK_SCHEMA, read_table, table_path, table_pattern
 from riskframe.sources.sinks import write_table
-from riskframe.streaming.feed_scoring import SCORED_COLUMNS, start_feed_scoring
+from riskframe.streaming.current_records import CurrentTable
+from riskframe.streaming.feed_scoring import SCORED_COLUMNS, SCORED_SCHEMA, start_feed_scoring
 
 
 def parse_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +31,44 @@ def parse_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score feed lines as a stream with the frozen model on the scored book's scale.
 
-    Runs the stream until all available input is processed and returns the
-    scored rows it appended.
+    Runs the stream until all available input is processed and returns all scored
+    rows. Another run goes on where the last one stopped, with the lines that have
+    arrived since; it starts afresh when the model, the scale or a file has changed.
     """
     book = loan_book(spark, data_dir)
     model = book.model(FROZEN_MODEL)
     scale = book.scale(FROZEN_MODEL)
-    base = stage_path(spark, "stream_score_feed")
-    query = start_feed_scoring(spark, data_dir, f"{base}/out", f"{base}/checkpoint", model, scale,
-                               available_now=True, file_glob="loan_feed_lines.parquet")
+    source = table_path(data_dir, "loan_feed_lines")
+    base = unchanged_files_path(spark, lasting_path(spark, "stream_score_feed", source, model, scale), source)
+    query = start_feed_scoring(spark, table_pattern(data_dir, "loan_feed_lines"), f"{base}/out", f"{base}/checkpoint",
+                               model, scale, available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/out/scored").select(*SCORED_COLUMNS)
+    return read_if_written(spark, f"{base}/out/scored", SCORED_SCHEMA).select(*SCORED_COLUMNS)
+
+
+def current_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current record of every loan: a table that takes in loan exports as they arrive.
+
+    Each run merges what has arrived since the last one, in any order and with any repeats.
+    """
+    source = table_path(data_dir, "loan_book")
+    base = unchanged_files_path(spark, lasting_path(spark, "current_loans", source), source)
+    table = CurrentTable(base, key="loan_id", time="loaded_at")
+    exports = spark.readStream.schema(LOAN_BOOK_SCHEMA).parquet(table_pattern(data_dir, "loan_book"))
+    table.collect_changes(exports).awaitTermination()
+    return table.publish(spark, LOAN_BOOK_SCHEMA)
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far incoming applications have moved from the loan book that the model was built on.
+
+    Population stability index per feature over the given bins, with the bins' shares on both sides.
+    """
+    book = loan_book(spark, data_dir)
+    loans = book.features()
+    accepted = accepted_rows(parse_feed_lines(read_table(spark, data_dir, "loan_feed_lines")))
+    rate = F.when(try_parse_percent("int_rate").isNotNull(), F.col("int_rate"))
+    incoming = book.engineer().transform(accepted.withColumn("int_rate", rate))
+    shared = [name for name in loans.columns if name in incoming.columns]
+    specs = load_bin_specs(read_table(spark, data_dir, "bin_edges"), present=shared)
+    return population_stability(loans, incoming, specs, "book", "feed")

@@ -105,6 +105,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A pattern that fits only the path of a table, be it one file or a folder.
+
+    A stream accepts the path of a single file as a pattern alone.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the loan tables from ``data_dir`` with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

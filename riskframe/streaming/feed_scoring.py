@@ -20,7 +20,9 @@ from riskframe.functions.bands import risk_tier_sql
 from riskframe.sources.feed import accepted_rows, parse_feed_lines, rejected_rows
 from riskframe.sources.loans import FEED_LINES_SCHEMA
 
-SCORED_COLUMNS = ["file_name", "line_no", "loan_id", "predicted_proba", "raw_score", "credit_score", "risk_tier"]
+SCORED_SCHEMA = ("file_name string, line_no int, loan_id bigint, predicted_proba double, raw_score double, "
+                 "credit_score int, risk_tier string")
+SCORED_COLUMNS = [column.split()[0] for column in SCORED_SCHEMA.split(", ")]
 
 
 def score_applications(accepted: DataFrame, model: LinearModel, scale: ScoreScale) -> DataFrame:
