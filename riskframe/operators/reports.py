@@ -14,6 +14,7 @@ from riskframe.functions.bands import APPROVAL_CUTOFF, TIER_ORDER, income_band,
 from riskframe.functions.sqltext import ident, in_list
 from riskframe.functions.parsing import issue_month
 from riskframe.functions.rounding import percent_half_up, ratio_half_up, round_half_even
+from riskframe.operators.metrics import ranking_by_group
 from riskframe.operators.ordering import position_buckets
 from riskframe.operators.quantiles import RankTarget, select_ranks
 
@@ -400,3 +401,55 @@ def slice_measures(scored: DataFrame, slices: DataFrame) -> DataFrame:
                     res[f"d{i}"] / n if n else 0.0, res[f"a{i}"] / n if n else 0.0,
                     res[f"s{i}"] if n else None, res[f"p{i}"] if n else None))
     return spark.createDataFrame(out, out_schema)
+
+
+SEGMENTS = ["grade", "home_ownership", "verification_status", "emp_length", "purpose", "issue_month"]
+
+
+def segment_performance(scored: DataFrame) -> DataFrame:
+    """How well the score separates defaults within every segment, one dimension at a time.
+
+    A row belongs to one segment per dimension, or to none where its value is null.
+    """
+    members = F.explode(F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in SEGMENTS)))
+    rows = (scored.withColumn("issue_month", issue_month("issue_d")).select(members.alias("segment"), LABEL, "predicted_proba")
+            .select("segment.*", LABEL, "predicted_proba").where("value IS NOT NULL"))
+    measures = rows.groupBy("dimension", "value").agg(
+        F.count("*").alias("loans"), F.sum(LABEL).alias("defaults"), F.avg(LABEL).alias("default_rate"),
+        F.avg("predicted_proba").alias("mean_proba"))
+    return measures.join(ranking_by_group(rows, ["dimension", "value"]), ["dimension", "value"], "left")
+
+
+SLICERS = ["risk_tier", "grade", "home_ownership", "term"]
+
+
+def portfolio_cube(scored: DataFrame) -> DataFrame:
+    """Additive measures for every combination of the slicers, each set of slicers named in ``grouped_by``.
+
+    The book is read once, for its finest combinations; coarser ones are summed from those few rows.
+    """
+    finest = scored.groupBy(*SLICERS).agg(
+        F.count("*").alias("loans"), F.sum(LABEL).alias("defaults"),
+        F.count_if(F.col("credit_score") >= APPROVAL_CUTOFF).alias("approved"),
+        F.sum("credit_score").alias("score_sum"), F.sum("predicted_proba").alias("proba_sum"))
+    names = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in SLICERS)))
+    return (finest.cube(*SLICERS)
+            .agg(F.array_join(names, ",").alias("grouped_by"),
+                 *(F.sum(name).alias(name) for name in ("loans", "defaults", "approved", "score_sum", "proba_sum")))
+            .where("loans > 0")
+            .select("grouped_by", *SLICERS, "loans", "defaults", "approved", "score_sum", "proba_sum"))
+
+
+def measures_from_cube(cube: DataFrame, risk_tiers=None, grades=None, home_ownership=None, terms=None) -> DataFrame:
+    """The measures of one slice, as one row, from a stored cube instead of the book.
+
+    Only the combinations of those slicers are read that the slice restricts.
+    """
+    chosen = zip(SLICERS, (risk_tiers, grades, home_ownership, terms))
+    grouped_by = ",".join(name for name, allowed in chosen if allowed is not None)
+    rows = cube.where((F.col("grouped_by") == grouped_by)
+                      & F.expr(slice_condition_sql(risk_tiers, grades, home_ownership, terms)))
+    return rows.agg(F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"), *(F.sum(name).alias(name) for name in (
+        "defaults", "approved", "score_sum", "proba_sum"))).selectExpr(
+        "loans", "coalesce(defaults / loans, 0D) AS default_rate", "coalesce(approved / loans, 0D) AS approval_rate",
+        "score_sum / loans AS avg_credit_score", "proba_sum / loans AS avg_predicted_proba")

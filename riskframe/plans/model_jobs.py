@@ -189,15 +189,13 @@ def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.max_by("predicted_proba", F.struct("scored_at", "score_id")).cast("double").alias("predicted_proba")))
     judged = write_table(scores.join(outcomes, "loan_id").select("model_version", LABEL, "predicted_proba"),
                          stage_path(spark, "judged_scores"))
-    versions = judged.groupBy("model_version").agg(F.count("*").alias("loans"), F.sum(LABEL).alias("defaults"),
-                                                   F.avg("predicted_proba").alias("mean_proba")).collect()
-    rows = []
-    for v in versions:
-        ks, auc = _ranking(judged.where(F.col("model_version").eqNullSafe(v["model_version"])))
-        rows.append((v["model_version"], v["loans"], v["defaults"], v["defaults"] / v["loans"], v["mean_proba"], ks, auc,
-                     None if auc is None else 2 * auc - 1))
-    return spark.createDataFrame(rows, "model_version string, loans bigint, defaults bigint, default_rate double, "
-                                       "mean_proba double, ks double, auc double, gini double")
+    # KS is read at the thresholds of the pipeline's KS curve, AUC over all values.
+    on_grid = judged.withColumn("threshold", metrics.grid_index("predicted_proba"))
+    ks = metrics.ranking_by_group(on_grid, ["model_version"], value="threshold").select("model_version", "ks")
+    auc = metrics.ranking_by_group(judged, ["model_version"]).drop("ks")
+    return (judged.groupBy("model_version").agg(F.count("*").alias("loans"), F.sum(LABEL).alias("defaults"),
+                                                F.avg(LABEL).alias("default_rate"), F.avg("predicted_proba").alias("mean_proba"))
+            .join(ks, "model_version").join(auc, "model_version"))
 
 
 def train_and_score_book(spark: SparkSession, data_dir: str) -> DataFrame:

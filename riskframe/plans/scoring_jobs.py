@@ -153,6 +153,16 @@ def slice_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.slice_measures(_scored(spark, data_dir), read_table(spark, data_dir, "portfolio_slices"))
 
 
+def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate, KS, AUC and Gini of the frozen model in every segment of the book."""
+    return reports.segment_performance(_scored(spark, data_dir))
+
+
+def portfolio_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive measures for every combination of the dashboard's slicers, written as a table."""
+    return write_table(reports.portfolio_cube(_scored(spark, data_dir)), stage_path(spark, "portfolio_cube"))
+
+
 def scored_sample_of(scored: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
     """Seeded sample of up to ``n`` scored loans with the dashboard's detail columns."""
     cols = [c for c in SAMPLE_COLUMNS if c in scored.columns]
