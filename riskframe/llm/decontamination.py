@@ -2,19 +2,22 @@
 
 Test items are cut into windows of consecutive words. Their hashes are a small
 table that every task holds, the windows of every document are looked up in it
-in one scan, and hits are verified against the words themselves.
+in one scan, and hits are verified against the words themselves. Items with more
+windows than tasks should hold are taken in blocks, so documents are never shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import document_number
 from riskframe.sources.sinks import write_stage
 
-#: A broadcast window takes about 50 bytes; more windows than this are joined by a shuffle.
-BROADCAST_WINDOWS = 2_000_000
+#: Windows are sent to all tasks in blocks of about this many, at 50 bytes each; every block takes one scan.
+BLOCK_WINDOWS = 2_000_000
 #: Everything in ASCII but digits and lower-case letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -27,12 +30,12 @@ def normal_words(text: Column) -> Column:
 
 
 def item_windows(items: DataFrame, size: int) -> DataFrame:
-    """(item_id, length, window): every ``size`` consecutive words, or all words of a shorter item."""
+    """(length, window, item_ids): every ``size`` consecutive words, or all words of a shorter item, with its items."""
     words = items.select("item_id", normal_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     return (words.withColumn("length", F.least(F.size("words"), F.lit(size)))
             .withColumn("start", F.explode(F.expr("sequence(1, size(words) - length + 1)")))
-            .select("item_id", "length", F.expr("array_join(slice(words, start, length), ' ')").alias("window"))
-            .distinct())
+            .groupBy("length", F.expr("array_join(slice(words, start, length), ' ')").alias("window"))
+            .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
 
 
 def _window_hash(length: int) -> str:
@@ -41,50 +44,63 @@ def _window_hash(length: int) -> str:
     return f"if(at + {length} <= size(numbers), xxhash64({numbers}), null)"
 
 
-def find_hits(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """(doc_id, n_words, start, length, item_id) per occurrence of an item's window in a document.
+def _window_places(docs: DataFrame, windows: DataFrame, lengths: list[int], first: bool) -> DataFrame:
+    """(doc_id, n_words, window, start, length) of the places in ``docs`` that some of the windows fit.
 
-    Every document also has a row whose start is null. start counts words from 0.
-    One scan serves all window lengths; there are ``size`` of them at most.
+    With ``first``, every document also has a row without start. One scan serves all lengths.
     """
-    windows, _ = write_stage(item_windows(items, size), "item_windows")
     numbers = F.expr("transform(split(window, ' '), w -> xxhash64(w))")
-    counts = {row["length"]: row["count"] for row in windows.groupBy("length").count().collect()}
     scanned = (docs.select("doc_id", normal_words(F.col("text")).alias("words"))
                .select("doc_id", "words", F.expr("transform(words, w -> xxhash64(w))").alias("numbers"))
                .select("doc_id", "words", "numbers", F.posexplode_outer("numbers").alias("at", "number")))
-    for length, count in counts.items():
+    for length in lengths:
         known = (windows.where(F.col("length") == length).select("length", numbers.alias("numbers"))
                  .select(F.expr(_window_hash(length).replace("at + ", "")).alias("hash"),
                          F.col("length").alias(f"met_{length}")).distinct())
-        known = F.broadcast(known) if count <= BROADCAST_WINDOWS else known
-        scanned = scanned.join(known, F.expr(_window_hash(length)) == known.hash, "left").drop("hash")
+        scanned = scanned.join(F.broadcast(known), F.expr(_window_hash(length)) == known.hash, "left").drop("hash")
     # Plain expressions up to here keep the scan in one compiled stage, which never copies a document per window.
-    met = [f"met_{length} is not null" for length in counts]
+    kept = [f"met_{length} is not null" for length in lengths] + (["at is null", "at = 0"] if first else [])
     texts = [F.expr(f"if(met_{length} is null, null, array_join(slice(words, at + 1, {length}), ' '))")
-             for length in counts] or [F.lit(None).cast("string")]
-    found, _ = write_stage(
-        scanned.where(" or ".join([*met, "at is null", "at = 0"]))
-        .select("doc_id", F.size("words").alias("n_words"), "at", F.array(*texts).alias("texts"))
-        .select("doc_id", "n_words", "at", F.explode("texts").alias("window"))
-        .select("doc_id", "n_words", "window", F.expr("if(window is null, null, at)").alias("start"),
-                F.size(F.split("window", " ")).alias("length")), "window_hits")
+             for length in lengths]
+    if first:
+        texts.append(F.lit(None).cast("string"))
+    return (scanned.where(" or ".join(kept))
+            .select("doc_id", F.size("words").alias("n_words"), "at", F.array(*texts).alias("texts"))
+            .select("doc_id", "n_words", "at", F.explode("texts").alias("window"))
+            .where("window is not null" + (" or coalesce(at, 0) = 0" if first else ""))
+            .select("doc_id", "n_words", "window", F.expr("if(window is null, null, at)").alias("start"),
+                    F.size(F.split("window", " ")).alias("length")))
+
+
+def find_hits(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+    """(doc_id, n_words, start, length, item_ids) per place of a document that an item's window fits.
+
+    Every document also has one row whose start is null. start counts words from 0.
+    """
+    windows, _ = write_stage(item_windows(items, size), "item_windows")
+    counts = {row["length"]: row["count"] for row in windows.groupBy("length").count().collect()}
+    blocks = max(1, -(-sum(counts.values()) // BLOCK_WINDOWS))
+    block = F.pmod(F.xxhash64("window"), F.lit(blocks))
+    found, _ = write_stage(reduce(DataFrame.unionAll, (
+        _window_places(docs, windows.where(block == number), list(counts), first=number == 0)
+        for number in range(blocks))), "window_hits")
     hits = found.where("start is not null").join(windows, ["length", "window"]).select(
-        "doc_id", "n_words", "start", "length", "item_id")
-    return hits.unionByName(found.where("start is null or start = 0").select(
-        "doc_id", "n_words", F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("length"),
-        F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id")))
+        "doc_id", "n_words", "start", "length", "item_ids")
+    return hits.unionByName(found.where("start is null").select(
+        "doc_id", "n_words", "start", "length", F.lit(None).cast("array<string>").alias("item_ids")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """One row per document: n_words, n_hit (words inside any hit) and item_ids (sorted text).
+    """One row per document: doc_id, n_words, n_hit (words inside any hit) and item_ids (sorted text).
 
-    ``docs`` has doc_id (unique) and text, ``items`` has item_id and text. A null
-    text has no words; an item without words is never hit and one without id is
-    not named; an empty table of items leaves every document clean. A row without
-    doc_id is returned under the number that ``tables.document_number`` gives it.
+    ``docs`` has doc_id and text, ``items`` has item_id and text. A null text has no
+    words; an item without words is never hit and one without id is not named; an
+    empty table of items leaves every document clean. A row without doc_id is
+    returned under the number that ``tables.document_number`` gives it. Rows that
+    repeat a doc_id are judged each by its own text.
     """
-    hits = find_hits(docs.select(document_number().alias("doc_id"), "text"), items, size)
+    row = F.struct(document_number().alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    hits = find_hits(docs.select(row.alias("doc_id"), "text"), items, size)
     order = Window.partitionBy("doc_id").orderBy("start", "length")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
@@ -93,9 +109,12 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     covered = spans.withColumn("new", new).groupBy("doc_id").agg(F.sum("new").alias("n_hit"))
     found = hits.groupBy("doc_id").agg(
         F.first("n_words").cast("long").alias("n_words"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        # Rows with one doc_id and one text have one result, which is worked out once.
+        F.count_if(F.isnull("start")).cast("int").alias("copies"))
     return found.join(covered, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), "item_ids")
+        "doc_id.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), "item_ids",
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")
 
 
 def _row_key() -> Column:

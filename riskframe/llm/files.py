@@ -6,6 +6,10 @@ Any store that Arrow opens by address works: file, hdfs, s3, gs or abfs.
 from __future__ import annotations
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+#: Tasks that read files at the most; with more files, each task reads several.
+READING_TASKS = 10_000
 
 
 def locate(address: str) -> tuple[fs.FileSystem, str]:
@@ -28,3 +32,11 @@ def open_input(address: str):
     """A file for reading from start to end."""
     store, path = locate(address)
     return store.open_input_stream(path, compression=None, buffer_size=1 << 20)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """A table of files, dealt out so that they are read by as many tasks as possible.
+
+    The number is given because Spark would merge a table that is as small as this one.
+    """
+    return files.repartition(min(max(1, files.count()), READING_TASKS))

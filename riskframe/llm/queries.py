@@ -81,8 +81,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled token shards and read them back: one row per training sequence."""
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    manifest = write_token_shards(read_table(spark, data_dir, "documents"), stage_path(spark, "token_shards"), shards)
+    docs = read_table(spark, data_dir, "documents")
+    # Spark cuts a scan by bytes, so one shard per input partition keeps shards of one size.
+    manifest = write_token_shards(docs, stage_path(spark, "token_shards"), shards=docs.rdd.getNumPartitions())
     return describe_token_shards(manifest)
 
 

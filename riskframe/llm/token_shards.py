@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.files import open_input, open_output
+from riskframe.llm.files import open_input, open_output, spread_files
 from riskframe.llm.shingles import mix
 from riskframe.llm.tokens import token_ids, vocabulary_path
 from riskframe.sources.sinks import write_stage
@@ -143,7 +143,7 @@ def _read_records(manifest: DataFrame, schema: str, columns) -> DataFrame:
                                  "sequence": pa.array(records["sequence"]), "doc_id": pa.array(records["doc_id"])}
                         yield pa.RecordBatch.from_pydict(named | columns(records))
                         position += len(records)
-    return manifest.select("path", "length", "position").repartition("path").mapInArrow(
+    return spread_files(manifest.select("path", "length", "position")).mapInArrow(
         run, f"position long, sequence long, doc_id long, {schema}")
 
 

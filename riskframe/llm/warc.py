@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.files import open_input, open_output
+from riskframe.llm.files import open_input, open_output, spread_files
 from riskframe.sources.sinks import write_stage
 
 CHUNK = 1 << 16
@@ -157,6 +157,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows, size = [], 0
                 if rows:
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-    return archives.select("path").repartition("path").mapInArrow(
+    return spread_files(archives.select("path")).mapInArrow(
         run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
              "refers_to long, html string")

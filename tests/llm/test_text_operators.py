@@ -7,9 +7,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskframe.llm import decontamination
 from riskframe.llm.decontamination import contamination, remove_documents, remove_spans
+from riskframe.llm.files import spread_files
 from riskframe.llm.language import fit_language_model, identify_languages
 from riskframe.llm.ngram_join import ngram_classes
 from riskframe.llm.packing import best_fit, improve, pack_documents
@@ -79,6 +82,37 @@ def test_contamination_marks_windows_and_short_items(spark):
     assert contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def _overlap(text: str | None, items: list, size: int) -> tuple[int, int, list[str]]:
+    def words(value: str | None) -> list[str]:
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), value or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+    own, hit, found = words(text), set(), set()
+    for key, item in items:
+        wanted = words(item)
+        length = min(size, len(wanted))
+        windows = {tuple(wanted[k:k + length]) for k in range(len(wanted) - length + 1)} if wanted else set()
+        for k in range(len(own) - length + 1):
+            if tuple(own[k:k + length]) in windows:
+                hit |= set(range(k, k + length))
+                found.add(str(key))
+    return len(own), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("block", [2_000_000, 9])
+def test_contamination_equals_a_search_word_by_word(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", block)
+    draw = np.random.default_rng(12)
+    source = draw.choice([f"w{k}é" for k in range(30)], 300).tolist()
+    cut = [" ".join(source[a:a + n]) for a, n in zip(draw.integers(0, 280, 40), draw.integers(1, 25, 40))]
+    shared = " ".join(source[:12])
+    items = [*enumerate(cut[:15]), *((100 + k, f"{shared} i{k}") for k in range(30))]
+    texts = [f"x, {a}! {b}" for a, b in zip(cut[10:], cut[::-1])] + [f"{shared.upper()} {shared}", None, ""]
+    rows = [*enumerate(texts), (3, "another text under a repeated id"), (5, texts[5]), (5, texts[5])]
+    found = contamination(spark.createDataFrame([(*row, "x") for row in rows], DOCS),
+                          spark.createDataFrame(items, "item_id long, text string"), size=10).collect()
+    assert sorted(tuple(r) for r in found) == sorted((k, *_overlap(text, items, 10)) for k, text in rows)
+
+
 def test_packing_keeps_every_id_and_wastes_little(spark):
     rows = [(k, text, "x") for k, text in enumerate([None, "", "word " * 300, *_texts()])]
     tokenizer = Tokenizer.from_file(vocabulary_path())
@@ -134,6 +168,11 @@ def test_token_shards_round_trip(spark, tmp_path):
     assert write_token_shards(docs.limit(0), str(tmp_path), shards=2).count() == 0
 
 
+def test_many_small_files_are_read_by_many_tasks(spark):
+    files = spark.createDataFrame([(f"/archive/{k}",) for k in range(100)], "path string")
+    assert spread_files(files).select(F.spark_partition_id()).distinct().count() > 20
+
+
 def test_languages_are_learned_and_empty_texts_rejected(spark):
     draw = np.random.default_rng(4)
     parts = {"aa": ["tion", "the", "ing", "wh"], "bb": ["ção", "não", "lh", "que"]}
