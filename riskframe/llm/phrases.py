@@ -1,15 +1,16 @@
 """Collocations: phrases whose words occur together far more often than their parts do elsewhere.
 
 Only phrases with a least support matter, but most word sequences of a large
-collection are rare, and counting them all would take many times its size. The
-search therefore goes by shards:
+collection are rare, so the search goes by shards:
 
 1. The input partitions are dealt to a few shards. With the support lowered in
-   proportion, a phrase that is frequent overall is frequent in one shard at least, so
-   each shard is mined completely at its lower support: words and pairs first, then
-   longer phrases, whose pairs must all be frequent themselves.
-2. The phrases found in any shard go into one bitmap. The texts are read once more,
-   and all occurrences of these phrases are counted exactly.
+   proportion, a phrase that is frequent overall is frequent in one shard at least.
+   Each shard is mined completely: words and pairs first, then longer phrases,
+   whose pairs must all be frequent themselves.
+2. What is frequent in any shard is a candidate. The shards' counts of a phrase lie
+   side by side after one shuffle, so their sum is its exact number of occurrences.
+3. Up to here a phrase is a 64-bit number. It comes with the mark of one text that
+   holds it, and a last scan reads the frequent phrases' words from those texts.
 
 Shards are mined by many tasks each, so their number, and with it the lowered
 support, doesn't depend on the size of the collection.
@@ -30,11 +31,14 @@ from riskframe.llm.bitmaps import bitmap_of, may_hold
 from riskframe.llm.shingles import find_words, mix, separators, span_hashes, text_chunks
 from riskframe.sources.sinks import write_stage
 
-#: A power of two; a phrase's number gives up its low bits to the number of its shard.
 SHARDS = 4
+#: Texts are marked by a number of this many bits.
+MARK_BITS = 16
 FILTER_BITS = 1 << 27
 #: Phrases that a task gathers before it adds them up.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
+#: Rows that a task hands to Spark at a time.
+BATCH_ROWS = 1 << 16
 
 ENDS_PIECE = separators(b".,;:!?\x0a\x0b\x0c\x0d")
 ENDS_WORD = ENDS_PIECE | separators(b"\x20\x09")
@@ -77,106 +81,119 @@ def phrase_hashes(pieces: Pieces, longest: int) -> list[np.ndarray]:
     return found
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Pieces]]:
+def in_batches(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces that take little memory on their way to Spark."""
+    return (rows.slice(start, BATCH_ROWS) for start in range(0, len(rows), BATCH_ROWS))
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Pieces, np.ndarray]]:
+    """Some rows at a time, with their words and the mark of each word's text."""
     for batch in batches:
         first, languages = 0, batch.column("language_hash").to_numpy().view(np.uint64)
         for data, offsets in text_chunks(batch.column("text")):
             rows = slice(first, first + len(offsets) - 1)
             first = rows.stop
-            yield batch[rows], split_pieces(data, offsets, languages[rows])
+            pieces = split_pieces(data, offsets, languages[rows])
+            yield batch[rows], pieces, batch.column("mark")[rows].to_numpy()[pieces.text]
 
 
-def _shard_counts(docs: DataFrame, lengths: range, known: np.ndarray | None) -> DataFrame:
-    """(phrase, seen): occurrences by shard, whose number is in the low bits of phrase.
+def _frequent(docs: DataFrame, lengths: range, support: int, known: np.ndarray | None = None) -> DataFrame:
+    """(phrase, seen, mark): phrases with the support, their occurrences, and the mark of a text that holds them.
 
     With ``known``, only phrases whose pairs are all in that bitmap are counted.
     """
     held = None if known is None else docs.sparkSession.sparkContext.broadcast(known)
 
-    def added_up(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        phrases, seen = np.unique(np.concatenate(gathered), return_counts=True)
-        return pa.record_batch([pa.array(phrases.view(np.int64)), pa.array(seen)], ["phrase", "seen"])
+    def added_up(phrases: list[np.ndarray], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        found, first, seen = np.unique(np.concatenate(phrases), return_index=True, return_counts=True)
+        shard = TaskContext.get().partitionId() % SHARDS
+        packed = (seen * SHARDS + shard << MARK_BITS) + np.concatenate(marks)[first]
+        return in_batches(pa.record_batch([pa.array(found.view(np.int64)), pa.array(packed)], ["phrase", "packed"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
-        gathered, size = [np.zeros(0, np.uint64)], 0
-        for _, pieces in _texts(batches):
+        phrases, marks, size = [], [], 0
+        for _, pieces, mark in _texts(batches):
             hashes = phrase_hashes(pieces, lengths[-1])
-            pairs = None if held is None else _holds(held.value, hashes[1])
+            pairs = None if held is None else may_hold(held.value, FILTER_BITS, hashes[1].view(np.int64))
             for length in lengths:
                 chosen = pieces.left[:len(hashes[length - 1])] >= length
                 for k in range(length - 1 if pairs is not None else 0):
                     chosen &= pairs[k:k + len(chosen)]
-                gathered.append(hashes[length - 1][chosen] & ~np.uint64(SHARDS - 1) | shard)
-                size += len(gathered[-1])
+                phrases.append(hashes[length - 1][chosen])
+                marks.append(mark[:len(chosen)][chosen])
+                size += len(phrases[-1])
             if size >= GATHERED:
-                yield added_up(gathered)
-                gathered, size = [], 0
-        if gathered:
-            yield added_up(gathered)
-    return docs.mapInArrow(run, "phrase long, seen long").groupBy("phrase").agg(F.sum("seen").alias("seen"))
-
-
-def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return may_hold(bitmap, FILTER_BITS, (hashes >> np.uint64(SHARDS.bit_length() - 1)).view(np.int64))
-
-
-def _locally_frequent(docs: DataFrame, lengths: range, support: int, known: np.ndarray | None = None) -> np.ndarray:
-    """Bitmap of the phrases that reach the lowered support in any shard."""
-    found = _shard_counts(docs, lengths, known).where(F.col("seen") >= -(-support // SHARDS))
-    return bitmap_of(found, F.shiftrightunsigned("phrase", SHARDS.bit_length() - 1), FILTER_BITS)
+                yield from added_up(phrases, marks)
+                phrases, marks, size = [], [], 0
+        if size:
+            yield from added_up(phrases, marks)
+    # Tasks have added up their own rows; dealing them out before grouping keeps these rows small.
+    rows = docs.mapInArrow(run, "phrase long, packed long").repartition("phrase").selectExpr(
+        "phrase", f"packed >> {MARK_BITS + SHARDS.bit_length() - 1} as seen",
+        f"packed >> {MARK_BITS} & {SHARDS - 1} as shard", f"packed & {(1 << MARK_BITS) - 1} as mark")
+    by_shard = [F.sum(F.when(F.col("shard") == shard, F.col("seen")).otherwise(0)) for shard in range(SHARDS)]
+    counts = rows.groupBy("phrase").agg(F.greatest(*by_shard).alias("in_one_shard"), F.sum("seen").alias("seen"),
+                                        F.min("mark").alias("mark"))
+    candidates = counts.where(F.col("in_one_shard") >= -(-support // SHARDS))
+    return write_stage(candidates.where(F.col("seen") >= support).drop("in_one_shard"), "frequent_phrases")[0]
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     sizes = ends - starts
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     taken = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64).tobytes()),
-                                            pa.py_buffer(taken.tobytes()))
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32).tobytes()),
+                                       pa.py_buffer(taken.tobytes()))
 
 
-def phrase_counts(docs: DataFrame, support: int, longest: int) -> DataFrame:
-    """(lang, phrase, seen): exact occurrences of all phrases with the given support, and of all words under ''."""
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn(
-        "language_hash", F.xxhash64("lang"))
-    known = _locally_frequent(docs, range(1, 3), support)
-    if longest > 2:
-        known |= _locally_frequent(docs, range(3, longest + 1), support, known)
-    held = docs.sparkSession.sparkContext.broadcast(known)
+def _names(docs: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """(number, lang, phrase, words): the words of the frequent phrases, and of few others.
 
-    def added_up(hashes: list, seen: list, tables: list) -> pa.RecordBatch:
-        _, first, group = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        totals = np.bincount(group, weights=np.concatenate(seen)).astype(np.int64)
-        chosen = pa.concat_tables(tables).take(pa.array(first)).append_column("seen", pa.array(totals))
-        return chosen.combine_chunks().to_batches()[0]
+    Each phrase is read from the texts with its mark. One row per language and group
+    of texts has no number but the number of their words.
+    """
+    keys = frequent.select(F.expr("explode(array(phrase ^ mark, shiftrightunsigned(phrase, 32) ^ shiftleft(phrase, 32) ^ mark))").alias("key"))
+    held = docs.sparkSession.sparkContext.broadcast(bitmap_of(keys, F.col("key"), FILTER_BITS))
+
+    def wanted(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        found = np.flatnonzero(may_hold(held.value, FILTER_BITS, hashes.view(np.int64) ^ marks))
+        half = np.uint64(32)
+        turned = (hashes[found] >> half ^ hashes[found] << half).view(np.int64)
+        return found[may_hold(held.value, FILTER_BITS, turned ^ marks[found])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, size = ([], [], []), 0
-        for batch, pieces in _texts(batches):
-            hashes = phrase_hashes(pieces, longest)
-            every, at, length = [batch.column("language_hash").to_numpy().view(np.uint64)[pieces.text]], [np.arange(len(pieces.text))], [0]
-            for k in range(1, longest + 1):
-                chosen = np.flatnonzero((pieces.left[:len(hashes[k - 1])] >= k) & _holds(held.value, hashes[k - 1]))
-                every.append(hashes[k - 1][chosen])
-                at.append(chosen)
-                length.append(k)
-            found, first, seen = np.unique(np.concatenate(every), return_index=True, return_counts=True)
-            if not len(found):
-                continue
-            word = np.concatenate(at)[first]
-            end = word + np.repeat(length, [len(places) for places in at])[first]
-            phrases = _strings(pieces.normal, pieces.starts[word], np.maximum(pieces.starts[end] - 1, pieces.starts[word]))
-            for held_rows, new in zip(gathered, (found, seen, pa.table(
-                    [batch.column("lang").take(pa.array(pieces.text[word])).cast(pa.large_string()), phrases], ["lang", "phrase"]))):
-                held_rows.append(new)
-            size += len(found)
-            if size >= GATHERED:
-                yield added_up(*gathered)
-                gathered, size = ([], [], []), 0
-        if size:
-            yield added_up(*gathered)
-    return docs.mapInArrow(run, "lang string, phrase string, seen long").groupBy("lang", "phrase").agg(
-        F.sum("seen").alias("seen")).where(F.col("seen") >= support)
+        for batch, pieces, marks in _texts(batches):
+            per_text = np.bincount(pieces.text, minlength=len(batch))
+            totals = pa.table({"lang": batch.column("lang"), "words": per_text}).group_by("lang").aggregate([("words", "sum")])
+            yield pa.record_batch([pa.nulls(len(totals), pa.int64()), totals["lang"].combine_chunks(),
+                                   pa.nulls(len(totals), pa.string()), totals["words_sum"].combine_chunks()], NAMES)
+            for length, hashes in enumerate(phrase_hashes(pieces, longest), 1):
+                word = wanted(hashes, marks[:len(hashes)])
+                word = word[pieces.left[word] >= length]
+                found, first = np.unique(hashes[word], return_index=True)
+                word = word[first]
+                phrases = _strings(pieces.normal, pieces.starts[word], pieces.starts[word + length] - 1)
+                yield pa.record_batch([pa.array(found.view(np.int64)), batch.column("lang").take(pa.array(pieces.text[word])),
+                                       phrases, pa.nulls(len(found), pa.int64())], NAMES)
+    return docs.mapInArrow(run, "number long, lang string, phrase string, words long")
+
+
+NAMES = ["number", "lang", "phrase", "words"]
+
+
+def phrase_counts(docs: DataFrame, support: int, longest: int) -> DataFrame:
+    """(lang, phrase, seen): exact occurrences of all phrases with the given support, and of all words under ''."""
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumns({
+        "language_hash": F.xxhash64("lang"), "mark": F.xxhash64("text").bitwiseAND((1 << MARK_BITS) - 1)})
+    frequent = _frequent(docs, range(1, 3), support)
+    if longest > 2:
+        pairs = bitmap_of(frequent, F.col("phrase"), FILTER_BITS)
+        frequent = frequent.unionAll(_frequent(docs, range(3, longest + 1), support, pairs))
+    names, _ = write_stage(_names(docs, frequent, longest), "phrase_names")
+    named = names.where("number is not null").select("number", "lang", "phrase").distinct()
+    totals = names.where("number is null").groupBy("lang").agg(F.sum("words").alias("seen"))
+    return frequent.join(named, frequent.phrase == named.number).select(named.lang, named.phrase, "seen").unionAll(
+        totals.select("lang", F.lit(""), "seen"))
 
 
 def _part(first: Column | int, size: Column) -> Column:
