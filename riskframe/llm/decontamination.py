@@ -62,12 +62,12 @@ def _window_places(docs: DataFrame, windows: DataFrame, lengths: list[int], firs
     kept = [f"met_{length} is not null" for length in lengths] + (["at is null", "at = 0"] if first else [])
     texts = [F.expr(f"if(met_{length} is null, null, array_join(slice(words, at + 1, {length}), ' '))")
              for length in lengths]
-    if first:
-        texts.append(F.lit(None).cast("string"))
+    # The last place of the array is the document's own row.
+    texts.append(F.lit(None).cast("string"))
     return (scanned.where(" or ".join(kept))
             .select("doc_id", F.size("words").alias("n_words"), "at", F.array(*texts).alias("texts"))
-            .select("doc_id", "n_words", "at", F.explode("texts").alias("window"))
-            .where("window is not null" + (" or coalesce(at, 0) = 0" if first else ""))
+            .select("doc_id", "n_words", "at", F.posexplode("texts").alias("place", "window"))
+            .where("window is not null" + (f" or place = {len(lengths)} and coalesce(at, 0) = 0" if first else ""))
             .select("doc_id", "n_words", "window", F.expr("if(window is null, null, at)").alias("start"),
                     F.size(F.split("window", " ")).alias("length")))
 
