@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.parsing import try_parse_percent
 from riskframe.operators.binning import load_bin_specs
 from riskframe.operators.drift import population_stability
+from riskframe.operators.load_profiles import SUMMARY_SCHEMA, numeric_columns, summarise_loads
+from riskframe.operators.load_profiles import profile_by_load as profiles_of
 from riskframe.plans.book import FROZEN_MODEL, loan_book
 from riskframe.session import stage_path
 from riskframe.sources.feed import accepted_rows, parse_feed_lines, rejected_rows
@@ -72,3 +74,21 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = [name for name in loans.columns if name in incoming.columns]
     specs = load_bin_specs(read_table(spark, data_dir, "bin_edges"), present=shared)
     return population_stability(loans, incoming, specs, "book", "feed")
+
+
+def profile_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the loan book as of each month of loading, written as a table.
+
+    Each run summarises only the files that have arrived since the last one.
+    """
+    source = table_path(data_dir, "loan_book")
+    base = unchanged_files_path(spark, lasting_path(spark, "profile_by_load", source), source)
+    columns = numeric_columns(LOAN_BOOK_SCHEMA)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        summarise_loads(batch, columns, "loaded_at").write.mode("overwrite").parquet(f"{base}/summaries/batch={batch_id}")
+    loads = spark.readStream.schema(LOAN_BOOK_SCHEMA).parquet(table_pattern(data_dir, "loan_book"))
+    (loads.writeStream.foreachBatch(write_batch).trigger(availableNow=True)
+     .option("checkpointLocation", f"{base}/checkpoint").start().awaitTermination())
+    summaries = read_if_written(spark, f"{base}/summaries", SUMMARY_SCHEMA)
+    return write_table(profiles_of(summaries), stage_path(spark, "profile_by_load"))
