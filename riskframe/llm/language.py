@@ -108,7 +108,9 @@ def fit_language_model(labelled: DataFrame, sample: int = 2400, lost: float = 0.
     share = F.lit(0.0)
     for language, count in sizes.items():
         share = F.when(F.col("lang") == language, min(1.0, sample / len(sizes) / count)).otherwise(share)
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).limit(2 * sample)
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    # Training depends on the order of the sample, so it must not depend on the order of the rows.
+    drawn = drawn.orderBy(F.xxhash64("text"), "lang").limit(2 * sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

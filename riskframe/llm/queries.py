@@ -40,9 +40,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from two thirds of the labelled ones; held_out marks the others."""
+    """The language of every document, learned from two thirds of the labelled ones; held_out marks the others.
+
+    Documents without a doc_id are not held out.
+    """
     docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", "lang", F.expr("crc32(cast(doc_id as string)) % 3 = 1").alias("held_out"))
+        "doc_id", "text", "lang", F.expr("coalesce(crc32(cast(doc_id as string)) % 3 = 1, false)").alias("held_out"))
     model = fit_language_model(docs.where("not held_out"))
     return identify_languages(docs.select("doc_id", "text", "held_out"), model).select(
         "doc_id", "held_out", "lang_pred", "score")

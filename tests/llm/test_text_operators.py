@@ -179,6 +179,8 @@ def test_languages_are_learned_and_empty_texts_rejected(spark):
     rows = [(k, " ".join("".join(draw.choice(parts[lang], 2)) for _ in range(20)), lang)
             for k in range(200) for lang in parts]
     model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    turned = fit_language_model(spark.createDataFrame(rows[::-1], "doc_id long, text string, lang string").repartition(5))
+    assert all(np.array_equal(a, b) for a, b in zip(model, turned))
     odd = [(-1, None, None), (-2, "", None), (-3, "12 34", None), (-4, "thetion whthe ingwh", None)]
     found = {r.doc_id: r for r in identify_languages(spark.createDataFrame(odd, "doc_id long, text string, score string"),
                                                      model).collect()}
