@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordering import RANGE, cumulative_by_value, in_ranges
-from riskframe.sources.sinks import write_stage
+from riskframe.operators.ordering import RANGE, cumulative_by_value, in_ranges, running_by_group
 
 LABEL = "bad_loan"
 PROBA = "predicted_proba"
@@ -115,27 +114,13 @@ def roc_auc(df: DataFrame, value: str = PROBA, label: str = LABEL) -> DataFrame:
 def ranking_by_group(df: DataFrame, keys: list[str], value: str = PROBA, label: str = LABEL) -> DataFrame:
     """Exact KS, AUC and Gini of every group in one pass: (keys, ks, auc, gini).
 
-    Class counts per (group, value) are written in ranges of that order, so a group of
-    any size is spread over as many ranges as it needs. Running totals inside a range
-    start from the group's totals in the ranges before it. A group with one class has
-    null measures; rows with a null key, value or label are left out.
+    A group with one class has null measures; rows with a null key, value or label are left out.
     """
     v = F.round(F.col(value).cast("double"), PROBA_DECIMALS).alias("v")
     known = df.where(F.col(value).isNotNull() & F.col(label).isin(0, 1)).dropna(subset=keys)
     counts = known.groupBy(*keys, v).agg(F.count_if(F.col(label) == 0).alias("goods"),
                                          F.count_if(F.col(label) == 1).alias("bads"))
-    ranged, _ = write_stage(counts.repartitionByRange(*keys, "v").withColumn(RANGE, F.spark_partition_id()), "group_ranges")
-    group = Window.partitionBy(*keys)
-    before = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy(*keys, RANGE).agg(
-        F.sum("goods").alias("range_goods"), F.sum("bads").alias("range_bads")).select(
-        *keys, RANGE, F.sum("range_goods").over(group).alias("all_goods"), F.sum("range_bads").over(group).alias("all_bads"),
-        F.coalesce(F.sum("range_goods").over(before), F.lit(0)).alias("goods_before"),
-        F.coalesce(F.sum("range_bads").over(before), F.lit(0)).alias("bads_before"))
-    upto = Window.partitionBy(*keys, RANGE).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    running = ranged.join(totals, [*keys, RANGE]).select(
-        *keys, "goods", "bads", "all_goods", "all_bads", (F.col("goods_before") + F.sum("goods").over(upto)).alias("cum_goods"),
-        (F.col("bads_before") + F.sum("bads").over(upto)).alias("cum_bads"))
+    running = running_by_group(counts, keys, "v", ["goods", "bads"])
     return running.groupBy(*keys).agg(
         F.expr("max(abs(try_divide(cum_bads, all_bads) - try_divide(cum_goods, all_goods)))").alias("ks"),
         F.expr("try_divide(sum(bads * (cum_goods - goods / 2D)), CAST(first(all_goods) AS DOUBLE) * first(all_bads))").alias("auc")

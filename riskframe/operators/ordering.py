@@ -7,6 +7,8 @@ the same answers from aggregates instead:
   key. Values are written in ranges, one per partition; the ranges' totals give
   each range's offset, and the running sum inside one is a window partitioned
   by range.
+* :func:`running_by_group` -- the same within every group, where a group may
+  span any number of ranges.
 * :func:`position_buckets` -- equal-frequency buckets of the global sort
   position (deciles), from per-key counts plus exact rank selection inside
   the few key groups that straddle a bucket boundary.
@@ -56,6 +58,25 @@ def cumulative_by_value(agg: DataFrame, value: str, sums: list[str], ascending:
                          *[(F.sum(s).over(w) + F.col(f"__off_{s}")).alias(prefix + s) for s in sums])
 
 
+def running_by_group(agg: DataFrame, keys: list[str], value: str, sums: list[str]) -> DataFrame:
+    """Inclusive running sums ``cum_*`` by ``value`` within every group, and the groups' totals ``all_*``.
+
+    ``agg`` must hold one row per group and ``value``, without null keys. It is written in
+    ranges of that order, so a group of any size is spread over as many ranges as it needs.
+    Running sums inside a range start from the group's totals in the ranges before it.
+    """
+    ranged, _ = write_stage(agg.repartitionByRange(*keys, value).withColumn(RANGE, F.spark_partition_id()), "group_ranges")
+    group = Window.partitionBy(*keys)
+    before = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*keys, RANGE).agg(*(F.sum(s).alias(f"__range_{s}") for s in sums)).select(
+        *keys, RANGE, *(F.sum(f"__range_{s}").over(group).alias(f"all_{s}") for s in sums),
+        *(F.coalesce(F.sum(f"__range_{s}").over(before), F.lit(0)).alias(f"__before_{s}") for s in sums))
+    upto = Window.partitionBy(*keys, RANGE).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(totals, [*keys, RANGE]).select(
+        *agg.columns, *(f"all_{s}" for s in sums),
+        *((F.col(f"__before_{s}") + F.sum(s).over(upto)).alias(f"cum_{s}") for s in sums))
+
+
 def bucket_starts(n: int, buckets: int = 10) -> list[int]:
     """First 0-based position of each bucket for ``max(1, ceil(b * i / (n - 1)))``."""
     if n <= 1:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators import binning, optimal_binning, profiling
+from riskframe.operators import binning, optimal_binning, profiling, tree_prebins as trees
 from riskframe.operators.features import CANDIDATE_FEATURES
 from riskframe.plans.book import loan_book
 from riskframe.session import stage_path
@@ -45,6 +45,12 @@ def prebin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return optimal_binning.prebin_counts(feats, specs)
 
 
+def tree_prebins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-bins of every kept candidate by a decision tree: one row per node, and its leaves are the bins."""
+    feats = _features(spark, data_dir)
+    return spark.createDataFrame(trees.grow_trees(feats, kept_features(feats)), trees.TREE_SCHEMA)
+
+
 def _optimal(feats: DataFrame):
     names = kept_features(feats)
     pre_specs = optimal_binning.quantile_prebins(feats, names)

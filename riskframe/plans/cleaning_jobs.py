@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.parsing import issue_month, parse_emp_length, parse_term, try_parse_percent
+from riskframe.operators.borrowers import borrower_history as history_of
 from riskframe.operators.cleaning import KEY_COLUMNS, LABEL, is_numeric
 from riskframe.operators.features import CAP_COLUMN, CAP_QUANTILE, fit_cap
 from riskframe.operators.profiling import missing_profile as missing_profile_of, value_counts
 from riskframe.operators.quantiles import DEFAULT_ACCURACY
 from riskframe.plans.book import loan_book
 from riskframe.session import stage_path
+from riskframe.sources.loans import read_table
 from riskframe.sources.sinks import write_table
 
 
@@ -99,3 +101,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing share of each raw column with gaps, flagged above the drop threshold."""
     return missing_profile_of(loan_book(spark, data_dir).raw())
+
+
+def borrower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan's earlier loans and defaults of its borrower, as known when it was issued, written as a table."""
+    return write_table(history_of(read_table(spark, data_dir, "loan_book")), stage_path(spark, "borrower_history"))

@@ -18,7 +18,7 @@ from riskframe.sources.journal import lasting_path, read_if_written, unchanged_f
 from riskframe.sources.loans import LOAN_BOOK_SCHEMA, read_table, table_path, table_pattern
 from riskframe.sources.sinks import write_table
 from riskframe.streaming.current_records import CurrentTable
-from riskframe.streaming.feed_scoring import SCORED_COLUMNS, SCORED_SCHEMA, start_feed_scoring
+from riskframe.streaming.feed_scoring import DECIDED_SCHEMA, SCORED_COLUMNS, SCORED_SCHEMA, start_feed_scoring
 
 
 def parse_loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,25 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_if_written(spark, f"{base}/out/scored", SCORED_SCHEMA).select(*SCORED_COLUMNS)
 
 
+def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approve, decline or refer every application as it arrives, with the main reasons for each decline.
+
+    A reason is a feature that raises the application's risk above that of the loan
+    book's mean. Runs go on from each other as those of the feed scorer do.
+    """
+    book = loan_book(spark, data_dir)
+    model, scale = book.model(FROZEN_MODEL), book.scale(FROZEN_MODEL)
+    # Decimal sums don't depend on the order of rows, so that a later run finds the same means.
+    means = book.scored().select(*(F.avg(F.col(name).cast("decimal(24,12)")).cast("double").alias(name)
+                                   for name in model.weights)).first().asDict()
+    source = table_path(data_dir, "loan_feed_lines")
+    base = unchanged_files_path(spark, lasting_path(spark, "decide_applications", source, model, scale, means), source)
+    start_feed_scoring(spark, table_pattern(data_dir, "loan_feed_lines"), f"{base}/out", f"{base}/checkpoint",
+                       model, scale, means=means).awaitTermination()
+    return read_if_written(spark, f"{base}/out/scored", DECIDED_SCHEMA).select(
+        "file_name", "line_no", "loan_id", "credit_score", "decision", "reasons")
+
+
 def current_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every loan: a table that takes in loan exports as they arrive.
 

@@ -3,12 +3,15 @@ the end-to-end train-and-score flow. Each is a function of ``(spark, data_dir)``
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.parsing import issue_month
 from riskframe.operators import metrics, profiling, reports
 from riskframe.operators.model import fit_logistic as fit_logistic_model
-from riskframe.operators.sampling import StratifiedSplit
+from riskframe.operators.sampling import StratifiedSplit, holdout_quotas
 from riskframe.operators.scoring import LinearModel, fit_scale, with_probability, with_scores
 from riskframe.plans.binning_jobs import fit_woe_stage
 from riskframe.plans.book import loan_book
@@ -33,11 +36,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, defaults and default rate of the train and test sides."""
     feats = loan_book(spark, data_dir).features()
-    sp = _split(feats)
-    test_rows = sum(sp.quotas.values())
-    test_bads = sp.quotas.get(1, 0)
-    n = sum(sp.counts.values())
-    bads = sp.counts.get(1, 0)
+    # The split's sizes follow from the class counts alone.
+    counts = {r[LABEL]: r["count"] for r in feats.groupBy(LABEL).count().collect()}
+    n, bads = sum(counts.values()), counts.get(1, 0)
+    quotas = holdout_quotas(n, counts)
+    test_rows, test_bads = sum(quotas.values()), quotas.get(1, 0)
     rows = [("train", n - test_rows, bads - test_bads), ("test", test_rows, test_bads)]
     return spark.createDataFrame(
         [(s, r, d, (d / r) if r else 0.0) for s, r, d in rows],
@@ -176,6 +179,37 @@ def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "label", "predicted_paid", "predicted_charged_off", "precision", "recall", "f1", "support")
 
 
+def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every issue year but the first, how a model fitted on all earlier loans foretells its defaults.
+
+    Loans without a readable issue month or with a missing feature take no part. Measures of a
+    year whose earlier loans all turned out alike are null, and so is the AUC of a year of one outcome.
+    """
+    names = v2_features(spark, data_dir)
+    dated = loan_book(spark, data_dir).features().select(
+        F.substring(issue_month("issue_d"), 1, 4).cast("int").alias("issue_year"), LABEL, *names).dropna()
+    dated = write_table(dated, stage_path(spark, "dated_loans"))
+    years = {r.issue_year: r for r in dated.groupBy("issue_year").agg(
+        F.count("*").alias("loans"), F.sum(LABEL).alias("defaults")).collect()}
+    rows, scored, earlier = [], [], 0
+    # One fit per calendar year of the book.
+    for year in sorted(years):
+        if earlier:
+            fit = fit_logistic_model(dated.where(F.col("issue_year") < year), names, LABEL)
+            if fit.intercept is not None:
+                scored.append(with_probability(dated.where(F.col("issue_year") == year), fit.linear_model())
+                              .select("issue_year", LABEL, "predicted_proba"))
+            rows.append((year, earlier, years[year].loans, years[year].defaults, years[year].defaults / years[year].loans))
+        earlier += years[year].loans
+    tested = spark.createDataFrame(
+        rows, "issue_year int, train_loans bigint, test_loans bigint, test_defaults bigint, default_rate double")
+    if not scored:
+        return tested.withColumns({name: F.lit(None).cast("double") for name in ("mean_proba", "auc")})
+    foretold = write_table(reduce(DataFrame.unionByName, scored), stage_path(spark, "foretold_defaults"))
+    return (tested.join(foretold.groupBy("issue_year").agg(F.avg("predicted_proba").alias("mean_proba")), "issue_year", "left")
+            .join(metrics.ranking_by_group(foretold, ["issue_year"]).select("issue_year", "auc"), "issue_year", "left"))
+
+
 def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model version's stored scores foretold the loans' outcomes.
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.bands import rating, score_band_sql
-from riskframe.operators import metrics, reports
+from riskframe.operators import calibration, metrics, reports
 from riskframe.operators.sampling import seeded_sample
-from riskframe.plans.book import loan_book
+from riskframe.plans.book import FROZEN_MODEL, loan_book
 from riskframe.sources.loans import read_table
 from riskframe.sources.sinks import write_table
 from riskframe.session import stage_path
@@ -163,6 +163,22 @@ def portfolio_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(reports.portfolio_cube(_scored(spark, data_dir)), stage_path(spark, "portfolio_cube"))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed default rate per range of credit scores, falling as scores rise."""
+    return calibration.calibrate_scores(_scored(spark, data_dir))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans that the frozen model and v2 would both, or only one of them, approve, and how they turned out."""
+    book = loan_book(spark, data_dir)
+    return calibration.compare_models(book.features(), book.model(FROZEN_MODEL), book.model("v2"), FROZEN_MODEL, "v2")
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loans move between risk tiers from one stored score to the next, per model version."""
+    return calibration.tier_migration(read_table(spark, data_dir, "loan_scores"))
+
+
 def scored_sample_of(scored: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
     """Seeded sample of up to ``n`` scored loans with the dashboard's detail columns."""
     cols = [c for c in SAMPLE_COLUMNS if c in scored.columns]
