@@ -46,8 +46,14 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table", "select", "menu"}
 NO_CONTENT = {"hr"}
+#: Elements nested deeper than this become siblings, as in browsers.
+DEEPEST = 512
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)"
+                  r"([^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+)>|<(?=/?[a-zA-Z])", re.S)
+#: The same without regard to quotes, for the rest of a page after a tag whose quotes never close. Each tag then
+#: ends at the next ">", or with the page, so that broken pages take linear time too.
+_PLAIN_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)", re.S)
 _CLOSE = {tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in OPAQUE}
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _MAIN = re.compile(r"""\sdata-main="([01])\"""")
@@ -74,7 +80,10 @@ def _attribute_words(attributes: str) -> tuple[str, ...]:
 
 
 def parse_page(source: str) -> Page:
-    """Read a page as browsers do: comments, scripts and styles are skipped, and missing end tags are implied."""
+    """Read a page as browsers do: comments, scripts and styles are skipped, and missing end tags are implied.
+
+    A tag that the page's end cuts off is no text. Time is linear in the page's length, whatever is broken in it.
+    """
     page = Page([-1], [0], [0], [()], [-1], [], [], [])
     stack, tags = [0], [""]
     run: list[str] = []
@@ -91,7 +100,11 @@ def parse_page(source: str) -> Page:
             run.clear()
         linked = 0
 
-    while match := _TAG.search(source, at):
+    find = _TAG.search
+    while match := find(source, at):
+        if match[0] == "<":
+            find = _PLAIN_TAG.search
+            match = find(source, match.start())
         if match.start() > at:
             run.append(source[at:match.start()])
             linked += (match.start() - at) * in_link
@@ -128,6 +141,9 @@ def parse_page(source: str) -> Page:
             if tag in NO_CONTENT:
                 continue
             label = _MAIN.search(match[3]) if "data-main" in match[3] else None
+            if len(stack) > DEEPEST:
+                stack.pop()
+                tags.pop()
             page.parent.append(stack[-1])
             page.kind.append(BLOCKS.get(tag, 0))
             page.depth.append(len(stack))
