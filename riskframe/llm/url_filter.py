@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.boosting import Trees, fit_trees
+from riskframe.sources.sinks import write_stage
 
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -76,8 +77,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame, sample:
     labelled row, every URL without a rule is allowed.
     """
     known = _with_suffix(labelled.where("url is not null and blocked is not null"))
-    suffixes = known.groupBy("suffix").agg(F.avg(F.col("blocked").cast("double")).alias("suffix_blocked"),
-                                           F.count("*").cast("double").alias("suffix_count"))
+    # Written first, so that Spark knows its size: a small table is broadcast, and URLs aren't shuffled by suffix.
+    suffixes, _ = write_stage(known.groupBy("suffix").agg(F.avg(F.col("blocked").cast("double")).alias("suffix_blocked"),
+                                                          F.count("*").cast("double").alias("suffix_count")), "url_suffixes")
 
     def described(urls: DataFrame) -> DataFrame:
         return urls.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_count": 0.0})
