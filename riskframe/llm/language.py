@@ -4,6 +4,10 @@ A text is the average of the embeddings of its subwords (two to four bytes, with
 A-Z in lower case), followed by a linear softmax. Embeddings and softmax are
 trained together by stochastic gradient descent. As both are linear, prediction needs
 one row of class scores per subword.
+
+Class probabilities only say which learned language is nearest. Whether a text is in a
+learned language at all shows in how common its subwords are there, so that is what
+rejection is calibrated on.
 """
 
 from __future__ import annotations
@@ -30,17 +34,23 @@ _LOWER[:128][[not chr(c).isalpha() for c in range(128)]] = 32
 
 
 class LanguageModel(NamedTuple):
-    """Class scores per subword bucket; a text's best probability must reach ``threshold`` to be accepted."""
+    """Class scores per subword bucket, and how common it is in each language, as the log of its share.
+
+    The mean log share of an accepted text's subwords reaches ``threshold`` in some language.
+    """
 
     languages: list[str]
     scores: np.ndarray
+    shares: np.ndarray
     bias: np.ndarray
     temperature: float
     threshold: float
 
-    def probabilities(self, average: np.ndarray) -> np.ndarray:
-        """Calibrated class probabilities from average scores."""
-        return _softmax((average + self.bias) * self.temperature)
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Calibrated class probabilities of each text, and whether it is in a learned language."""
+        means = average_scores(texts, np.hstack([self.scores, self.shares]))
+        scores, shares = np.hsplit(means, 2)
+        return _softmax((scores + self.bias) * self.temperature), shares.max(axis=1) >= self.threshold
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -64,7 +74,7 @@ def average_scores(texts: pa.Array, scores: np.ndarray) -> np.ndarray:
     for data, offsets in text_chunks(texts):
         total = np.zeros((len(offsets) - 1, scores.shape[1]))
         count = np.zeros(len(offsets) - 1)
-        for size, bucket in zip(SIZES, _subwords(data)) if len(data) >= max(SIZES) else ():
+        for size, bucket in zip(SIZES, _subwords(data)):
             ends = np.maximum(offsets[1:] - size + 1, offsets[:-1])
             count += ends - offsets[:-1]
             for column in range(scores.shape[1]):
@@ -92,14 +102,15 @@ def _train(counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, clas
     return embedding @ output, bias
 
 
-def fit_language_model(labelled: DataFrame, sample: int = 2400, lost: float = 0.001, width: int = 8,
-                       epochs: int = 5) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, sample: int = 2400, lost: float = 0.001, slack: float = 0.5,
+                       width: int = 8, epochs: int = 5) -> LanguageModel:
     """Learn from at most about ``sample`` rows of ``labelled`` (text, lang), every language alike.
 
     Subwords are counted in the tasks, so that the size of the sample is bounded
     whatever the texts' lengths. A quarter of it is kept from training: there the
-    temperature is chosen that makes probabilities true, and the threshold below
-    which a share ``lost`` of right texts falls. Rows with a null text or lang,
+    temperature is chosen that makes probabilities true, and the threshold: ``slack`` below
+    the mean log share that all but a share ``lost`` of the rightly recognised texts
+    reach, since a few hundred texts don't show the rarest ones. Rows with a null text or lang,
     or without a letter, teach nothing. Without any other row no language is
     known: every text gets ``und``, and none with a letter is rejected.
     """
@@ -117,15 +128,14 @@ def fit_language_model(labelled: DataFrame, sample: int = 2400, lost: float = 0.
             found, shares = [], []
             for text in batch.column("text").to_pylist():
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
-                parts = list(_subwords(data)) if len(data) >= max(SIZES) else [np.zeros(0, np.uint32)]
-                bucket, times = np.unique(np.concatenate(parts), return_counts=True)
+                bucket, times = np.unique(np.concatenate(list(_subwords(data))), return_counts=True)
                 found.append(bucket.astype(np.int32))
                 shares.append((times / max(1, times.sum())).astype(np.float32))
             yield pa.record_batch([batch.column("lang"), pa.array(found, pa.list_(pa.int32())),
                                    pa.array(shares, pa.list_(pa.float32()))], ["lang", "bucket", "share"])
     table = drawn.mapInArrow(count, "lang string, bucket array<int>, share array<float>").toArrow()
     if not table.num_rows:
-        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 0.0)
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, -np.inf)
     languages = sorted(sizes)
     order = np.random.default_rng(3).permutation(len(table))
     labels = np.array([languages.index(name) for name in table.column("lang").to_pylist()], dtype=np.int64)[order]
@@ -142,8 +152,14 @@ def fit_language_model(labelled: DataFrame, sample: int = 2400, lost: float = 0.
         chance = _softmax(test * temperature)[np.arange(len(test)), truth]
         return -np.log(np.maximum(chance, 1e-9)).mean()
     temperature = min((0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0), key=loss) if len(test) else 1.0
-    best = _softmax(test * temperature).max(axis=1) if len(test) else np.ones(1)
-    return LanguageModel(languages, scores, bias, temperature, float(np.quantile(best, lost)) * 0.8)
+    common = np.full((BUCKETS, len(languages)), 0.1 / BUCKETS)
+    for (bucket, share), language in zip(counts[:kept], labels[:kept].tolist()):
+        common[bucket, language] += share / (labels[:kept] == language).sum()
+    common = np.log(common)
+    right = [(share @ common[bucket]).max() for (bucket, share), found, language in zip(
+        counts[kept:], test.argmax(axis=1).tolist(), truth.tolist()) if found == language]
+    threshold = float(np.quantile(right, lost)) - slack if right else -np.inf
+    return LanguageModel(languages, scores, common, bias, temperature, threshold)
 
 
 def _letter(text: Column) -> Column:
@@ -155,7 +171,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     lang_pred is the likeliest learned language of the whole text and score its
     probability. A null text and one without a letter get ``und``, score 0 and are
-    rejected; other texts are rejected below the model's threshold. Columns of
+    rejected; other texts are rejected if they are in no learned language. Columns of
     these names are replaced.
     """
     docs = docs.drop("lang_pred", "score", "rejected", "has_letter")
@@ -165,12 +181,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chance = model.probabilities(average_scores(batch.column("text"), model.scores))
+            chance, known = model.judge(batch.column("text"))
             letters = batch.column("has_letter").to_numpy(zero_copy_only=False)
             best = chance.argmax(axis=1) if len(chance) else np.zeros(0, dtype=np.int64)
             score = np.where(letters, chance.max(axis=1, initial=0), 0.0)
             found = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), letters.tolist())]
             yield pa.record_batch([*batch.columns[:len(names)], pa.array(found, pa.string()), pa.array(score),
-                                   pa.array((score < model.threshold) | ~letters)],
+                                   pa.array(~(known & letters))],
                                   [*names, "lang_pred", "score", "rejected"])
     return docs.withColumn("has_letter", _letter(F.col("text"))).mapInArrow(run, schema)

@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -186,3 +187,23 @@ def test_languages_are_learned_and_empty_texts_rejected(spark):
                                                      model).collect()}
     assert [found[-k].lang_pred for k in (1, 2, 3, 4)] == ["und", "und", "und", "aa"]
     assert [found[-k].rejected for k in (1, 2, 3, 4)] == [True, True, True, False]
+
+
+def test_texts_in_no_learned_language_are_rejected(spark):
+    draw = np.random.default_rng(5)
+    letters = {"aa": "aeioutnsr", "bb": "jkzwyqxup", "cc": "bcdfghlmv"}
+    words = {lang: ["".join(draw.choice(list(chars), draw.integers(2, 8))) for _ in range(200)] for lang, chars in letters.items()}
+    rows = [(" ".join(draw.choice(words[lang], draw.integers(5, 200))), lang) for _ in range(600) for lang in letters]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    for left_out in letters:
+        found = identify_languages(table, fit_language_model(table.where(F.col("lang") != left_out))).collect()
+        rejected = {lang: np.mean([r.rejected for r in found if r.lang == lang]) for lang in letters}
+        assert rejected.pop(left_out) > 0.9 and max(rejected.values()) < 0.01
+
+
+def test_short_texts_score_alike_in_any_company(spark):
+    table = spark.createDataFrame([("tion the", "aa"), ("não lh", "bb")] * 40, "text string, lang string")
+    model = fit_language_model(table)
+    short = ["th", "ã", "a", "the"]
+    alone = [model.judge(pa.array([text]))[0][0] for text in short]
+    assert np.allclose(alone, model.judge(pa.array([*short, "não the tion"]))[0][:len(short)])
