@@ -64,11 +64,11 @@ def _pack(size: int):
     return run
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Blocks of vectors in order of length, and the number of tiles they are dealt to."""
+def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
+    """Blocks of vectors in order of length."""
     parts = max(1, -(-vectors.count() // size))
     spread = vectors.repartitionByRange(parts, F.desc("norm"), "vec_id").sortWithinPartitions(F.desc("norm"), "vec_id")
-    return write_stage(spread.mapInArrow(_pack(size), _BLOCK), name)[0], -(-parts // TILE)
+    return write_stage(spread.mapInArrow(_pack(size), _BLOCK), name)[0]
 
 
 def best_of(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, k: int,
@@ -127,12 +127,28 @@ def _search(table: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": np.concatenate(owners), "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
 
+def _one_per_id(table: DataFrame) -> DataFrame:
+    """Of rows with one vec_id, the one with the greatest vector; only such rows are shuffled whole."""
+    repeated, _ = write_stage(table.groupBy("vec_id").count().where("count > 1").select("vec_id"), "repeated_ids")
+    chosen = table.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.max(F.struct("vector", "norm")).alias("v"))
+    return table.join(repeated, "vec_id", "left_anti").unionByName(chosen.select("vec_id", "v.*"))
+
+
+def _meetings(buckets: DataFrame, asked: DataFrame) -> DataFrame:
+    """(tile, other): the tiles of buckets whose longest vector can reach the threshold of a query in the other tile."""
+    tops = buckets.groupBy("tile", "width").agg(F.max("top").alias("longest"))
+    needs = asked.groupBy(F.col("tile").alias("other"), "width").agg(F.min("need").alias("need"))
+    return write_stage(tops.join(needs, "width").where("longest * (1 + 1e-9D) >= need").select("tile", "other", "width"),
+                       "tile_pairs")[0]
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k largest inner products with other vectors.
 
     Both tables have vec_id and embedding. Components become floor(scale * x), and
     scores are exact integers, which must fit 64 bits. Equal scores rank by
-    smaller vec_id, from 1. A null or empty vector, one with a null, NaN or infinite
+    smaller vec_id, from 1. A vec_id stands for one vector: of rows that repeat it, the
+    greatest vector counts, compared component by component. A null or empty vector, one with a null, NaN or infinite
     component, and one without vec_id take no part; vectors of different widths
     don't meet. A query with fewer than k other vectors gets them all.
     """
@@ -140,18 +156,21 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
         good = ("vec_id is not null and size(embedding) > 0 and "
                 "forall(embedding, x -> x is not null and abs(double(x)) < double('Infinity'))")
         steps = F.expr(f"transform(embedding, x -> floor({scale} * double(x)))")
-        return (table.where(good).select("vec_id", steps.cast("array<double>").alias("vector"))
-                .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))")))
-    buckets, bucket_tiles = _blocks(whole(vectors), BUCKET_VECTORS, "vector_buckets")
-    asked, query_tiles = _blocks(whole(queries), QUERY_VECTORS, "query_blocks")
+        return _one_per_id(table.where(good).select("vec_id", steps.cast("array<double>").alias("vector"))
+                           .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))")))
+    buckets = _blocks(whole(vectors), BUCKET_VECTORS, "vector_buckets")
+    asked = _blocks(whole(queries), QUERY_VECTORS, "query_blocks")
     first = [row.asDict() for row in buckets.groupBy("width").agg(
         F.max_by(F.struct("ids", "vectors", "width"), "top").alias("row")).select("row.*").collect()]
     start = {row["width"]: (np.array(row["ids"]), _matrix(row)) for row in first}
 
     def thresholds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add a score that each query's k best reach, from the bucket of the longest vectors."""
+        """Add a score that each query's k best reach, from the bucket of the longest vectors.
+
+        need is the length below which no vector reaches it for any query of the block.
+        """
         for batch in batches:
-            found = []
+            found, need = [], []
             for row in batch.to_pylist():
                 least = np.full(len(row["ids"]), -np.inf)
                 if row["width"] in start:
@@ -161,11 +180,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
                         scores = best_of(query, row["ids"][at], ids, matrix, norms, k, -np.inf)[1]
                         least[at] = scores[-1] if len(scores) == k else -np.inf
                 found.append(least.tolist())
-            yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.float64()))], [*batch.schema.names, "least"])
-    bounded, _ = write_stage(asked.mapInArrow(thresholds, f"{_BLOCK}, least array<double>"), "query_thresholds")
-    met = (buckets.withColumns({"least": F.lit(None).cast("array<double>"), "other": F.explode(F.sequence(
-        F.lit(0), F.lit(query_tiles - 1)))}).unionByName(bounded.withColumnsRenamed({"tile": "other"}).withColumn(
-            "tile", F.explode(F.sequence(F.lit(0), F.lit(bucket_tiles - 1))))))
+                norms = np.sqrt((_matrix(row) ** 2).sum(axis=1))
+                need.append(float(np.where(least > 0, least / np.maximum(norms, 1e-300), 0.0).min()))
+            yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.float64())), pa.array(need, pa.float64())],
+                                  [*batch.schema.names, "least", "need"])
+    bounded, _ = write_stage(asked.mapInArrow(thresholds, f"{_BLOCK}, least array<double>, need double"), "query_thresholds")
+    pairs = _meetings(buckets, bounded)
+    met = buckets.withColumn("least", F.lit(None).cast("array<double>")).join(pairs, ["tile", "width"]).unionByName(
+        bounded.drop("need").withColumnRenamed("tile", "other").join(pairs, ["other", "width"]))
     found = met.groupBy("tile", "other", "width").applyInArrow(
         lambda table: _search(table, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
+import time
 
 import numpy as np
 import pytest
 
+from riskframe.llm import top_products as search
 from riskframe.llm.boosting import fit_trees
 from riskframe.llm.chat import TURN_TEMPLATE, compile_template, fold, format_conversations, parse, read_turns
-from riskframe.llm.page_text import extract_main_text, fit_page_model
+from riskframe.llm.page_text import extract_main_text, fit_page_model, parse_page
 from riskframe.llm.top_products import top_products
 from riskframe.llm.url_filter import Rule, judge_urls
 from riskframe.llm.warc import read_archives, read_records, record_bytes, write_archives
@@ -99,3 +101,40 @@ def test_top_products_equal_brute_force(spark):
         best = [k for k in np.lexsort((np.arange(len(rows)), -scores)).tolist() if k != query][:4]
         wanted += [(query, rank + 1, k, int(scores[k])) for rank, k in enumerate(best)]
     assert sorted(found) == wanted
+
+
+def test_repeated_ids_give_different_neighbours(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(12)] + [(0, [0.0, 1.0]), (11, [11.0, 1.0]), (11, [2.0, 1.0]), (10, [10.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_products(table, table.where("vec_id in (0, 11)"), k=5, scale=1).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == [(0, k + 1, k + 1, 1) for k in range(5)] + [
+        (11, k + 1, 10 - k, 11 * (10 - k) + 1) for k in range(5)]
+
+
+def test_tiles_that_hold_no_hit_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(search, "BUCKET_VECTORS", 10)
+    monkeypatch.setattr(search, "QUERY_VECTORS", 10)
+    draw = np.random.default_rng(8)
+    matrix = draw.normal(0, 1, (600, 4)) * np.geomspace(1000, 1, 600)[:, None]
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(matrix.tolist())], "vec_id long, embedding array<double>")
+    met = []
+    meetings = search._meetings
+    monkeypatch.setattr(search, "_meetings", lambda *args: met.append(meetings(*args)) or met[0])
+    found = sorted(tuple(r) for r in top_products(table, table.where("vec_id % 20 = 0"), k=3).collect())
+    steps = np.floor(256 * matrix).astype(np.int64)
+    assert found == [(q, rank + 1, k, int(steps[k] @ steps[q])) for q in range(0, 600, 20) for rank, k in enumerate(
+        [k for k in np.argsort(-(steps @ steps[q]), kind="stable").tolist() if k != q][:3])]
+    blocks = 600 // search.BUCKET_VECTORS // search.TILE
+    assert 0 < met[0].select("tile").distinct().count() < blocks
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a", "<a \">\" ", "<a '\"> ", "<div><li>", "<!--", "<script>", "<p class="])
+def test_broken_pages_take_linear_time(broken):
+    start = time.process_time()
+    parse_page(broken * (1_000_000 // len(broken)) + "'")
+    assert time.process_time() - start < 20
+
+
+def test_unfinished_tags_and_quotes():
+    assert parse_page('<p>a <b title="x>y">b</b> 1 < 2<p>c <a href="u').text == ["a b 1 < 2", "c"]
+    assert parse_page('<p>a <b title="x>b</b></p><p>c</p>').text == ["a b", "c"]
